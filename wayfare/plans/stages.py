@@ -9,21 +9,43 @@ stage; a completed stage is read back instead of recomputed.  Reading the
 written tables back also cuts the lineage, so a lost executor never forces a
 recomputation from the raw inputs.
 
-The shared folder is the session's ``spark.checkpoint.dir``.  When the session
-names none, stages are not written and stay lazy parts of one plan.
+The shared folder is the session's ``spark.checkpoint.dir`` (or the folder
+named by the ``wayfare.stages.root`` setting).  When the session names none,
+stages are not written and stay lazy parts of one plan.  The fingerprint
+includes a hash of this package's code, so changed jobs recompute.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
+import pathlib
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.sources import filesystem
+
 STAGE_VERSION = "1"
 _MARKER = "_STAGE_COMPLETE"
 
+# Session setting naming the folder for stage outputs; by default a sub-folder
+# of the session's checkpoint folder.  Settable at runtime, e.g. to give one
+# run its own sub-folder.
+STAGES_ROOT_CONF = "wayfare.stages.root"
+
+
+@functools.lru_cache(maxsize=1)
+def code_identity() -> str:
+    """Hash of this package's source, so changed job code never reuses old outputs."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha256()
+    for f in sorted(root.rglob("*.py")):
+        h.update(str(f.relative_to(root)).encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:16]
+
 
 def shared_folder(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, or None when the session names none."""
@@ -33,16 +55,9 @@ def shared_folder(spark: SparkSession) -> str | None:
     return folder.rstrip("/") if folder else None
 
 
-def input_identity(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int, str]]:
-    """(path, size, modification time) of every file under ``paths``, from a listing job."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(list(paths))
-        .select("path", "length", "modificationTime")
-        .collect()
-    )
-    return sorted((r["path"], int(r["length"]), str(r["modificationTime"])) for r in listing)
+def input_identity(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int, int]]:
+    """(path, size, modification time) of every file under ``paths`` (metadata only)."""
+    return sorted(f for p in paths for f in filesystem.list_files(spark, p))
 
 
 class StageStore:
@@ -54,24 +69,24 @@ class StageStore:
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> StageStore:
-        folder = shared_folder(spark)
-        return cls(spark, f"{folder}/wayfare-stages" if folder else None)
+        root = spark.conf.get(STAGES_ROOT_CONF, None)
+        if not root:
+            folder = shared_folder(spark)
+            root = f"{folder}/wayfare-stages" if folder else None
+        return cls(spark, root)
 
     def fingerprint(self, name: str, inputs: Sequence[str], params: Mapping) -> str:
         ident = {
             "stage": name,
             "version": STAGE_VERSION,
+            "code": code_identity(),
             "inputs": input_identity(self.spark, inputs) if inputs else [],
             "params": {k: repr(v) for k, v in sorted(params.items())},
         }
         return hashlib.sha256(json.dumps(ident, sort_keys=True).encode()).hexdigest()[:20]
 
     def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-            return True
-        except Exception:
-            return False
+        return filesystem.exists(self.spark, path)
 
     def stage(
         self,
@@ -105,7 +120,5 @@ class StageStore:
                 return self.spark.read.parquet(f"{base}/{table}")
 
             build(save)
-            self.spark.createDataFrame([(name,)], "stage string").coalesce(1).write.mode("overwrite").text(
-                f"{base}/{_MARKER}"
-            )
+            filesystem.write_text(self.spark, f"{base}/{_MARKER}", name)
         return {t: self.spark.read.parquet(f"{base}/{t}") for t in tables}

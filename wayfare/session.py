@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from wayfare.plans.stages import shared_folder
+
 
 def build_session(
     master: str | None = None,
@@ -19,7 +21,8 @@ def build_session(
 ) -> SparkSession:
     """Create or get a session with adaptive execution on and the UI off.
 
-    ``checkpoint_dir`` is only applied when the session does not already name one.
+    ``checkpoint_dir`` is only applied when the session does not already name one
+    (the cluster's ``spark.checkpoint.dir`` wins).
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -38,7 +41,6 @@ def build_session(
     for k, v in conf.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+    if checkpoint_dir and not shared_folder(spark):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark

@@ -1,9 +1,7 @@
 """Delivery audit of raw input files.
 
-The listing runs as a Spark job over the file system the session sees
-(``binaryFile`` with only path and length selected, so no file content is
-read).  ``binaryFile`` skips zero-byte files, so an empty file is found by a
-second listing through the Hadoop file system of the session.
+Existence and sizes come from file-system metadata of the storage the paths
+name (no file content is read).  An empty file counts as delivered.
 """
 
 from __future__ import annotations
@@ -13,29 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from wayfare.sources import filesystem
+
 
 class MissingInputError(FileNotFoundError):
     """An expected raw input file or folder was not delivered."""
 
 
-def _filesystem_status(spark: SparkSession, path: str):
-    """(exists, is_file, size) of ``path`` through the session's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False, False, None
-    st = fs.getFileStatus(hpath)
-    return True, bool(st.isFile()), int(st.getLen()) if st.isFile() else None
-
-
-def _tree_size(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 def source_manifest(spark: SparkSession, root: str, expected: Sequence[str], strict: bool = False) -> DataFrame:
     """One row per expected name: ``name, present, size_bytes``.
 
@@ -46,7 +28,7 @@ def source_manifest(spark: SparkSession, root: str, expected: Sequence[str], str
     rows = []
     base = root.rstrip("/")
     for name in expected:
-        exists, is_file, size = _filesystem_status(spark, f"{base}/{name}")
+        exists, is_file, size = filesystem.status(spark, f"{base}/{name}")
         present = exists and is_file
         rows.append((name, present, size if present else None))
     if strict:
@@ -65,8 +47,8 @@ def require_inputs(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
     """Fail before any stage runs when an input file or folder is absent; return sizes in bytes."""
     sizes = {}
     for path in paths:
-        exists, _, _ = _filesystem_status(spark, path)
+        exists, _, _ = filesystem.status(spark, path)
         if not exists:
             raise MissingInputError(f"expected input is missing: {path}")
-        sizes[path] = _tree_size(spark, path)
+        sizes[path] = filesystem.tree_size(spark, path)
     return sizes
