@@ -272,8 +272,11 @@ def zone_selection(spark: SparkSession, folder: str, regions=(codes.SURVEY_REGIO
 
 
 def person_ids_2018(spark: SparkSession, folder: str) -> DataFrame:
-    """Travellers of the recent edition numbered densely from 1 in key order."""
-    return person_ids(tables.trips_2018(spark, folder)).select(
+    """Travellers of the recent edition numbered densely from 1 in key order (before any exclusion).
+
+    The numbering is a table of the cleaning stage, so it is computed once.
+    """
+    return clean_stage_tables(spark, folder)["person_ids"].select(
         "person_id", "egt_household_id", "egt_person_id", "egt_household_person_id"
     )
 
