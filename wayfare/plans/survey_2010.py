@@ -216,8 +216,11 @@ def clean_stage(spark: SparkSession, folder: str, store: StageStore | None = Non
     store = store or StageStore.for_session(spark)
     linked = _link_stage(spark, folder, store)
     inputs = [tables.table_path(folder, n) for n in (tables.HOUSEHOLDS_2010, tables.PERSONS_2010, tables.TRIPS_2010)]
-    out = store.stage("survey_2010_clean", inputs, {}, lambda save: clean_2010(linked, save),
-                      ["households", "persons", "trips"])
+    def build(save):
+        clean_2010(linked, save)
+        save("missing_time_audit", missing_time_audit_2010(linked))
+
+    out = store.stage("survey_2010_clean", inputs, {}, build, ["households", "persons", "trips", "missing_time_audit"])
     return Survey2010(out["households"], out["persons"], out["trips"])
 
 
@@ -227,8 +230,15 @@ def filter_stage(spark: SparkSession, folder: str, store: StageStore | None = No
     area = s18.area_of(spark, folder)
     clean = clean_stage(spark, folder, store)
     inputs = [tables.table_path(folder, n) for n in (tables.HOUSEHOLDS_2010, tables.PERSONS_2010, tables.TRIPS_2010)]
-    out = store.stage("survey_2010_filter", inputs, {"area": area}, lambda save: filter_2010(clean, area, save),
-                      ["households", "persons", "trips"])
+    sizes = require_inputs(spark, inputs + [tables.table_path(folder, tables.ZONE_REGISTRY)])
+
+    def build(save):
+        save("inputs", s18.input_report(spark, sizes))
+        filtered = filter_2010(clean, area, save)
+        save("contract_check", contract_check_2010(filtered))
+
+    out = store.stage("survey_2010_filter", inputs, {"area": area}, build,
+                      ["households", "persons", "trips", "inputs", "contract_check"])
     return Survey2010(out["households"], out["persons"], out["trips"])
 
 
@@ -331,7 +341,11 @@ def equivalised_income_class_2010(spark: SparkSession, folder: str) -> DataFrame
 
 
 def exclusion_audit_2010(spark: SparkSession, folder: str) -> DataFrame:
-    linked = link_stage(spark, folder)
+    return missing_time_audit_2010(link_stage(spark, folder))
+
+
+def missing_time_audit_2010(linked: dict[str, DataFrame]) -> DataFrame:
+    """``(rule, dropped, total)``: linked person rows with a trip missing a clock time, against all."""
     bad = incomplete_persons(linked["trips"]).withColumn("_bad", F.lit(True))
     return linked["persons"].select("person_id").join(bad, "person_id", "left").agg(
         F.lit("missing_time").alias("rule"),
@@ -637,3 +651,70 @@ UNION ALL SELECT 'household_missing_income', (SELECT count(*) FROM hts_household
     WHERE REVENU IS NULL OR REVENU IN (11, 12)), (SELECT n FROM hn)
 """
 
+
+
+# ------------------------------------------------------- mobility indicators
+
+def activity_group(employed: Column, studies: Column) -> Column:
+    """'employed', else 'student', else 'other'."""
+    return F.when(employed, F.lit("employed")).when(studies, F.lit("student")).otherwise(F.lit("other"))
+
+
+def trip_rates_by_person_group_2010(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted trips per person by activity and licence among filtered persons.
+
+    A person's trips are their kept (repaired) trips; persons without trips
+    count with zero.  trips_per_person = weighted trips / weighted persons,
+    NULL when the group's person weight is 0.
+    """
+    s = filter_stage(spark, folder)
+    per_person = s.trips.groupBy("person_id").agg(F.count(F.lit(1)).alias("_n"))
+    persons = s.persons.join(per_person, "person_id", "left").select(
+        activity_group(F.col("employed"), F.col("studies")).alias("activity"), "has_license", "person_weight",
+        F.coalesce("_n", F.lit(0)).alias("_n"),
+    )
+    agg = persons.groupBy("activity", "has_license").agg(
+        F.count(F.lit(1)).cast("long").alias("persons"),
+        weight_sum("person_weight").alias("weighted_persons"),
+        F.coalesce(F.sum(F.col("person_weight") * F.col("_n")), F.lit(0.0)).cast("double").alias("weighted_trips"),
+    )
+    return agg.withColumn(
+        "trips_per_person",
+        F.when(F.col("weighted_persons") == 0, F.lit(None).cast("double"))
+        .otherwise(F.col("weighted_trips") / F.col("weighted_persons")),
+    )
+
+
+def activity_duration_profile_2010(spark: SparkSession, folder: str) -> DataFrame:
+    """Per destination purpose: trips with a next trip, their weight, and the weighted mean activity minutes."""
+    trips = filter_stage(spark, folder).trips.where(F.col("activity_duration").isNotNull())
+    agg = trips.groupBy("following_purpose").agg(
+        F.count(F.lit(1)).cast("long").alias("trips"),
+        weight_sum("trip_weight").alias("nb_trips_W"),
+        F.sum(F.col("trip_weight") * F.col("activity_duration")).alias("_wd"),
+        F.sum("trip_weight").alias("_w"),
+    )
+    return agg.select(
+        "following_purpose", "trips", "nb_trips_W",
+        F.when(F.col("_w").isNull() | (F.col("_w") == 0), F.lit(None).cast("double"))
+        .otherwise(F.col("_wd") / F.col("_w") / 60.0).alias("mean_activity_minutes"),
+    )
+
+
+TRIP_RATES_BY_PERSON_GROUP_2010_SQL = SQL_2010_STEPS + """
+SELECT activity, has_license, count(*) AS persons, coalesce(sum(person_weight), 0.0) AS weighted_persons,
+  coalesce(sum(person_weight * n), 0.0) AS weighted_trips,
+  CASE WHEN coalesce(sum(person_weight), 0.0) = 0 THEN NULL
+       ELSE coalesce(sum(person_weight * n), 0.0) / coalesce(sum(person_weight), 0.0) END AS trips_per_person
+FROM (SELECT CASE WHEN p.employed THEN 'employed' WHEN p.studies THEN 'student' ELSE 'other' END AS activity,
+        p.has_license, p.person_weight, (SELECT count(*) FROM ftrips t WHERE t.person_id = p.person_id) AS n
+      FROM fpersons p)
+GROUP BY activity, has_license
+"""
+
+ACTIVITY_DURATION_PROFILE_2010_SQL = SQL_2010_STEPS + """
+SELECT following_purpose, count(*) AS trips, coalesce(sum(POIDSP), 0.0) AS nb_trips_W,
+  CASE WHEN sum(POIDSP) IS NULL OR sum(POIDSP) = 0 THEN NULL
+       ELSE sum(POIDSP * activity_duration) / sum(POIDSP) / 60.0 END AS mean_activity_minutes
+FROM ftrips WHERE activity_duration IS NOT NULL GROUP BY following_purpose
+"""

@@ -222,15 +222,29 @@ def zones_of(spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), d
 
 
 def clean_stage_tables(spark: SparkSession, folder: str, store: StageStore | None = None) -> dict[str, DataFrame]:
-    """All tables of the cleaning stage (numbered persons included), reused when written."""
+    """All tables of the cleaning stage, reused when written.
+
+    Besides persons, trips and legs: ``person_ids`` (numbering before any
+    exclusion), ``inputs`` (input sizes) and ``missing_time_audit`` (persons
+    dropped for a missing clock time against all persons).
+    """
     store = store or StageStore.for_session(spark)
     inputs = [tables.table_path(folder, tables.TRIPS_2018), tables.table_path(folder, tables.LEGS_2018)]
-    require_inputs(spark, inputs)
+    sizes = require_inputs(spark, inputs)
 
     def build(save):
-        clean_survey(tables.trips_2018(spark, folder), tables.legs_2018(spark, folder), save)
+        saved: dict[str, DataFrame] = {}
+
+        def keep(name: str, df: DataFrame) -> DataFrame:
+            saved[name] = save(name, df)
+            return saved[name]
+
+        save("inputs", input_report(spark, sizes))
+        clean_survey(tables.trips_2018(spark, folder), tables.legs_2018(spark, folder), keep)
+        save("missing_time_audit", missing_time_audit(saved["person_ids"]))
 
-    return store.stage("survey_2018_clean", inputs, {}, build, ["person_ids", "persons", "trips", "legs"])
+    return store.stage("survey_2018_clean", inputs, {}, build,
+                       ["person_ids", "persons", "trips", "legs", "inputs", "missing_time_audit"])
 
 
 def clean_stage(spark: SparkSession, folder: str, store: StageStore | None = None) -> Survey:
@@ -253,9 +267,11 @@ def filter_stage(
     inputs = [tables.table_path(folder, tables.TRIPS_2018), tables.table_path(folder, tables.LEGS_2018)]
 
     def build(save):
-        filter_survey(clean, area, save)
+        filtered = filter_survey(clean, area, save)
+        save("contract_check", contract_check(filtered))
 
-    out = store.stage("survey_2018_filter", inputs, {"area": area}, build, ["persons", "trips", "legs"])
+    out = store.stage("survey_2018_filter", inputs, {"area": area}, build,
+                      ["persons", "trips", "legs", "contract_check"])
     return Survey(out["persons"], out["trips"], out["legs"])
 
 
@@ -373,13 +389,23 @@ def modal_share_reference_categories(spark: SparkSession, folder: str) -> DataFr
     return shares_from_totals(totals.unionByName(zeros), [b for b, _ in SHARE_BLOCKS])
 
 
-def exclusion_audit(ids: DataFrame, clean_trips: DataFrame, area: list[str]) -> DataFrame:
-    """Rows ``(rule, dropped, total)``: persons each exclusion rule removes, against those it sees."""
-    missing = ids.agg(
+def input_report(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
+    """``(path, size_bytes)`` of a stage's inputs, kept with its outputs."""
+    return spark.createDataFrame(sorted(sizes.items()), "path string, size_bytes bigint")
+
+
+def missing_time_audit(ids: DataFrame) -> DataFrame:
+    """``(rule, dropped, total)`` for the missing-clock-time rule over numbered persons."""
+    return ids.agg(
         F.lit("missing_time").alias("rule"),
         F.count_if("missing_time").cast("long").alias("dropped"),
         F.count(F.lit(1)).cast("long").alias("total"),
     )
+
+
+def exclusion_audit(ids: DataFrame, clean_trips: DataFrame, area: list[str]) -> DataFrame:
+    """Rows ``(rule, dropped, total)``: persons each exclusion rule removes, against those it sees."""
+    missing = missing_time_audit(ids)
     flags = area_flags(clean_trips, area).select("person_id", F.lit(True).alias("bad"))
     seen = ids.where(~F.col("missing_time")).select("person_id").join(flags, "person_id", "left")
     out_of_area = seen.agg(
@@ -427,10 +453,17 @@ def legs_with_trips(survey: Survey) -> DataFrame:
 
 
 def legs_with_trips_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Filtered legs with their trip's attributes; written as semicolon CSV when ``output`` is given."""
+    """Filtered legs with their trip's attributes, written as semicolon CSV with a header.
+
+    ``output`` defaults to ``exports/legs_with_trips`` under the stage folder;
+    with no folder at all the table is only returned.
+    """
     from wayfare.sources.export import export_table
 
-    table = legs_with_trips(filter_stage(spark, folder))
+    store = StageStore.for_session(spark)
+    table = legs_with_trips(filter_stage(spark, folder, store=store))
+    if output is None and store.root is not None:
+        output = f"{store.root}/exports/legs_with_trips"
     if output:
         export_table(table, output)
     return table
