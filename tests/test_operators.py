@@ -85,13 +85,13 @@ def test_equivalised_income_class_is_right_closed(spark):
 def test_dense_ids_are_dense_ordered_and_stable(spark):
     rows = [(k % 37, k % 5, f"x{k % 3}") for k in range(500)] + [(None, 1, "n")]
     df = spark.createDataFrame(rows, "a long, b int, c string").repartition(7)
-    out = dense_ids(df, ["a", "b"], "id", start=1, ranges=6).collect()
+    out = dense_ids(df, ["a", "b"], "id", start=1).collect()
     ids = sorted(r["id"] for r in out)
     assert ids == list(range(1, len(rows) + 1))
     ordered = sorted(out, key=lambda r: r["id"])
     keys = [(-1 if r["a"] is None else r["a"], r["b"], r["c"]) for r in ordered]
     assert keys == sorted(keys)
-    again = dense_ids(df.repartition(3), ["a", "b"], "id", start=1, ranges=4)
+    again = dense_ids(df.repartition(3), ["a", "b"], "id", start=1)
     assert sorted((tuple(r) for r in again.collect()), key=repr) == sorted((tuple(r) for r in out), key=repr)
 
 

@@ -1,33 +1,35 @@
-"""Dense surrogate ids in key order, without a single-partition global sort.
+"""Dense surrogate ids in key order, without a single-partition global numbering.
 
-A global ``row_number()`` moves every row into one task.  Instead the rows are
-cut into ranges of the leading key whose bounds come from ``approxQuantile``
-(a handful of literals on the driver).  Rows are numbered inside each range
-in parallel, and each range is shifted by the number of rows in all lower
-ranges.  The per-range counts are one row per range, so broadcasting them
-is bounded by the number of ranges, not by the data.
+A global ``row_number()`` moves every row into one task.  Instead the rows
+are sorted with Spark's range-partitioned sort on the *whole* ordering key
+(range bounds are sampled over all key columns, so a leading value that holds
+a large share of the rows is still split by the later columns).  Within
+each sorted partition ``monotonically_increasing_id`` gives the row's
+position; the per-partition row counts (one small row per partition,
+broadcast) turn positions into consecutive ids.
+
+The sorted rows are checkpointed to the session's checkpoint folder when
+one is set, so the counts and the ids come from one materialised order and
+the lineage is cut.  Without one, the order is recomputed; it is
+reproducible because ties are broken on every column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_range"
-_OFFSET = "_range_offset"
-_RANK = "_range_rank"
+_MID = "_row_mid"
+_PART = "_row_part"
+_OFFSET = "_row_offset"
+_POSITION_BITS = 33
 
 
-def _range_index(col: Column, bounds: list, lo: int, hi: int) -> Column:
-    """Number of ``bounds[lo:hi]`` strictly below ``col``, plus ``lo`` (binary search as CASE)."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(col > F.lit(bounds[mid]), _range_index(col, bounds, mid + 1, hi)).otherwise(
-        _range_index(col, bounds, lo, mid)
-    )
+def _checkpoint_folder(df: DataFrame) -> str | None:
+    sc = df.sparkSession.sparkContext
+    return sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None)
 
 
 def dense_ids(
@@ -35,39 +37,30 @@ def dense_ids(
     order_by: Sequence[str],
     name: str,
     start: int = 0,
-    ranges: int | None = None,
     tie_breakers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``name`` numbering rows ``start, start + 1, ...`` in ascending ``order_by``.
 
     NULLs sort first.  Rows equal on ``order_by`` are ordered by ``tie_breakers``
     (default: every other column), so exact repeats take consecutive numbers and
-    the numbering is reproducible.  The leading key must be numeric.
+    the numbering is reproducible.
     """
-    spark = df.sparkSession
-    lead = order_by[0]
-    n = ranges or max(2, spark.sparkContext.defaultParallelism)
-    probs = [i / n for i in range(1, n)]
-    bounds = sorted({b for b in df.approxQuantile(lead, probs, 1.0 / (4 * n)) if b is not None})
-
-    key = F.col(lead)
-    bucket = F.when(key.isNull(), F.lit(-1)).otherwise(_range_index(key, bounds, 0, len(bounds)))
-    ranged = df.withColumn(_BUCKET, bucket)
-
-    counts = ranged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    ties = list(tie_breakers) if tie_breakers is not None else [c for c in df.columns if c not in order_by]
+    order = [F.col(c).asc_nulls_first() for c in list(order_by) + ties]
+    ranked = df.orderBy(*order).withColumn(_MID, F.monotonically_increasing_id())
+    if _checkpoint_folder(df):
+        ranked = ranked.checkpoint(eager=True)
+    part = F.shiftright(F.col(_MID), _POSITION_BITS)
+    position = F.col(_MID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    counts = ranked.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        _BUCKET,
+        _PART,
         F.coalesce(
-            F.sum("_n").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
+            F.sum("_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias(_OFFSET),
     )
-
-    ties = list(tie_breakers) if tie_breakers is not None else [c for c in df.columns if c not in order_by]
-    order = [F.col(c).asc_nulls_first() for c in list(order_by) + ties]
-    numbered = ranged.withColumn(_RANK, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)))
-    return (
-        numbered.join(F.broadcast(offsets), _BUCKET)
-        .withColumn(name, (F.lit(start - 1) + F.col(_OFFSET) + F.col(_RANK)).cast("long"))
-        .drop(_BUCKET, _OFFSET, _RANK)
+    # one row per sorted partition: bounded by the shuffle partition count
+    numbered = ranked.join(F.broadcast(offsets), part == F.col(_PART))
+    return numbered.withColumn(name, (F.lit(start) + F.col(_OFFSET) + position).cast("long")).drop(
+        _MID, _PART, _OFFSET
     )
