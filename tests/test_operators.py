@@ -117,3 +117,20 @@ def test_sample_draw_is_reproducible(spark):
     assert first == second
     n, p = 20000, 0.05
     assert abs(len(first) - n * p) <= 4 * math.sqrt(n * p * (1 - p)) + 1
+
+
+def test_chunked_chain_scans_match_whole_chains(spark, data_root):
+    """Chains cut into 2-trip chunks give the same repair, flags and purposes as unsplit chains."""
+    import os
+
+    from wayfare.plans import survey_2010 as s10
+    from wayfare.sources import tables
+
+    folder = f"{data_root}/odd" if os.path.isdir(f"{data_root}/odd") else f"{data_root}/sf0.001"
+    linked = s10.link_levels(tables.households_2010(spark, folder), tables.persons_2010(spark, folder),
+                             tables.trips_2010(spark, folder))
+    trips = s10.trip_attributes(linked.trips).cache()
+    small = s10.repaired_chains(trips, chunk_rows=2)
+    whole = s10.repaired_chains(trips, chunk_rows=10**12)
+    assert sorted((tuple(r) for r in small.collect()), key=repr) == sorted((tuple(r) for r in whole.collect()), key=repr)
+    assert small.count() > 0
