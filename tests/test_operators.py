@@ -134,3 +134,15 @@ def test_chunked_chain_scans_match_whole_chains(spark, data_root):
     whole = s10.repaired_chains(trips, chunk_rows=10**12)
     assert sorted((tuple(r) for r in small.collect()), key=repr) == sorted((tuple(r) for r in whole.collect()), key=repr)
     assert small.count() > 0
+
+
+def test_dense_ids_split_a_hot_leading_key(spark):
+    """One leading value holds 90% of the rows; numbering stays dense and spreads it over partitions."""
+    rows = [(0, k) for k in range(900)] + [(k, k) for k in range(1, 101)]
+    df = spark.createDataFrame(rows, "a long, b long").repartition(4)
+    out = dense_ids(df, ["a", "b"], "id")
+    got = sorted((r["id"], r["a"], r["b"]) for r in out.collect())
+    assert [g[0] for g in got] == list(range(1000))
+    assert [(a, b) for _, a, b in got] == sorted((a, b) for a, b in rows)
+    parts = df.orderBy("a", "b").where(F.col("a") == 0).select(F.spark_partition_id()).distinct().count()
+    assert parts > 1

@@ -26,7 +26,7 @@ from wayfare.operators.quality import contract_violations, raise_on_violations
 from wayfare.operators.sequences import car_transit_signatures, classify_trips
 from wayfare.operators.shares import label_totals, shares_from_totals, stack_shares
 from wayfare.operators.zones import select_zones, standardize_zones, study_area
-from wayfare.plans.stages import StageStore
+from wayfare.plans.stages import StageStore, input_identity
 from wayfare.sources import tables
 from wayfare.sources.manifest import require_inputs
 
@@ -262,7 +262,7 @@ def filter_stage(
     """
     store = store or StageStore.for_session(spark)
     require_inputs(spark, [tables.table_path(folder, tables.ZONE_REGISTRY)])
-    area = study_area(zones_of(spark, folder, regions, departments))
+    area = area_of(spark, folder, regions, departments)
     clean = clean_stage(spark, folder, store)
     inputs = [tables.table_path(folder, tables.TRIPS_2018), tables.table_path(folder, tables.LEGS_2018)]
 
@@ -275,8 +275,22 @@ def filter_stage(
     return Survey(out["persons"], out["trips"], out["legs"])
 
 
-def area_of(spark: SparkSession, folder: str) -> list[str]:
-    return study_area(zones_of(spark, folder))
+_AREAS: dict[tuple, list[str]] = {}
+
+
+def area_of(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> list[str]:
+    """Department codes of the study area, checked to lie in the survey region.
+
+    Remembered per registry file identity and parameters within the process,
+    so the many jobs sharing one area read the registry once.
+    """
+    registry = tables.table_path(folder, tables.ZONE_REGISTRY)
+    key = (tuple(input_identity(spark, [registry])), tuple(regions or ()), tuple(departments or ()))
+    if key not in _AREAS:
+        _AREAS[key] = study_area(zones_of(spark, folder, regions, departments))
+    return list(_AREAS[key])
 
 
 # ------------------------------------------------------------------ queries
