@@ -144,5 +144,11 @@ def test_dense_ids_split_a_hot_leading_key(spark):
     got = sorted((r["id"], r["a"], r["b"]) for r in out.collect())
     assert [g[0] for g in got] == list(range(1000))
     assert [(a, b) for _, a, b in got] == sorted((a, b) for a, b in rows)
-    parts = df.orderBy("a", "b").where(F.col("a") == 0).select(F.spark_partition_id()).distinct().count()
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep the sort's range partitions visible on this small input
+    try:
+        parts = df.orderBy("a", "b").where(F.col("a") == 0).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set(key, before)
     assert parts > 1
