@@ -27,7 +27,6 @@ from wayfare.operators.households import consumption_units, equivalised_income_c
 from wayfare.operators.ids import dense_ids
 from wayfare.operators.quality import QualityCheckError, count_checks, repeated_rows, unmatched_rows
 from wayfare.operators.shares import weighted_share, weight_sum
-from wayfare.operators.zones import study_area
 from wayfare.plans import survey_2018 as s18
 from wayfare.plans.stages import StageStore
 from wayfare.sources import tables

@@ -25,7 +25,7 @@ from wayfare.operators.ids import dense_ids
 from wayfare.operators.quality import contract_violations, raise_on_violations
 from wayfare.operators.sequences import car_transit_signatures, classify_trips
 from wayfare.operators.shares import label_totals, shares_from_totals, stack_shares
-from wayfare.operators.zones import select_zones, standardize_zones, study_area
+from wayfare.operators.zones import check_region, select_zones, standardize_zones, study_area
 from wayfare.plans.stages import StageStore, input_identity
 from wayfare.sources import tables
 from wayfare.sources.manifest import require_inputs
@@ -301,6 +301,11 @@ def zone_selection(spark: SparkSession, folder: str, regions=(codes.SURVEY_REGIO
     return zones_of(spark, folder, regions, departments)
 
 
+def zone_region_check(spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()) -> DataFrame:
+    """One row ``(check, violations)``: selected zones lying outside the survey region."""
+    return check_region(zone_selection(spark, folder, regions, departments))
+
+
 def person_ids_2018(spark: SparkSession, folder: str) -> DataFrame:
     """Travellers of the recent edition numbered densely from 1 in key order (before any exclusion).
 
@@ -686,6 +691,11 @@ FROM flegs l LEFT JOIN ftrips t ON l.person_id = t.person_id AND l.egt_household
   AND l.egt_trip_id = t.egt_trip_id
 """
 
+ZONE_REGION_CHECK_SQL = """
+SELECT 'zone_region' AS "check", count(*) FILTER (WHERE REG IS DISTINCT FROM 11) AS violations
+FROM iris_registry WHERE REG IN (11)
+"""
+
 ZONE_SELECTION_SQL = """
 SELECT CODE_IRIS AS iris_id, DEPCOM AS commune_id, DEP AS departement_id, REG AS region_id
 FROM iris_registry WHERE REG IN (11)
