@@ -12,19 +12,22 @@ own trips and legs, so each micro-batch:
    landed rows;
 3. appends signed deltas: the touched persons' previous contributions
    negated, plus the new ones, in the batch's own folder;
-4. writes the current report, the sum of all deltas.
+4. sums the batch's deltas per share block and label, and writes the
+   current report as the sum of those per-batch totals.
 
 State is the landed data and the deltas, both on the shared checkpoint
 folder; the streaming query's own checkpoint records which input files each
 batch consumed.  A restart resumes after the last committed batch and
-reprocesses an unfinished one idempotently.  Per batch the work is
-proportional to the touched persons, not to everything seen so far (apart
-from the final small aggregate of deltas).
+reprocesses an unfinished one idempotently.  Landed rows are partitioned by
+batch and by a hash bucket of the household id, so a batch reads back only
+the buckets its households fall in (deltas likewise); the recomputation
+and the new deltas are proportional to the touched persons, and the report
+sums small per-batch totals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.functions import scalars as S
@@ -34,6 +37,7 @@ from wayfare.plans import survey_2018 as s18
 from wayfare.sources import filesystem
 
 PERSON = ["IDENT", "NP"]
+BUCKETS = 256
 TRIP = ["IDENT", "NP", "ND"]
 BLOCK_IDS = [b for b, _ in s18.SHARE_BLOCKS]
 
@@ -79,8 +83,20 @@ def person_contributions(trips: DataFrame, legs: DataFrame, area: list[str]) ->
     )
 
 
+def household_bucket() -> Column:
+    """Hash bucket of the household id, the landing partition a household's rows go to."""
+    return F.pmod(F.xxhash64("IDENT"), F.lit(BUCKETS)).cast("int")
+
+
+def batch_totals(deltas: DataFrame) -> DataFrame:
+    """One batch's deltas summed per (block, label): a few dozen rows."""
+    return deltas.groupBy("modal_share_id", "mode").agg(
+        F.sum("weight").alias("weight"), F.sum("trips").alias("trips")
+    )
+
+
 def report_from_deltas(deltas: DataFrame) -> DataFrame:
-    """The share report from accumulated contribution deltas (labels still held by a trip)."""
+    """The share report from accumulated deltas or per-batch totals (labels still held by a trip)."""
     totals = deltas.groupBy("modal_share_id", "mode").agg(
         F.sum("weight").alias("nb_trips_W"), F.sum("trips").alias("_n")
     ).where(F.col("_n") > 0)
@@ -93,7 +109,7 @@ class ModalShareStream:
     """foreachBatch handler that lands rows, revises contributions and rewrites the report.
 
     ``root`` is a folder on shared storage holding ``landing/trips``,
-    ``landing/legs``, ``deltas`` and ``report``.
+    ``landing/legs``, ``deltas``, ``totals`` and ``report``.
     """
 
     def __init__(self, root: str, area: list[str]):
@@ -103,9 +119,9 @@ class ModalShareStream:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _landed(self, spark: SparkSession, name: str, upto: int) -> DataFrame:
+    def _landed(self, spark: SparkSession, name: str, upto: int, buckets: list[int]) -> DataFrame:
         df = spark.read.parquet(self.path(f"landing/{name}"))
-        return df.where(F.col("batch_id") <= upto).drop("batch_id")
+        return df.where((F.col("batch_id") <= upto) & F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -117,27 +133,35 @@ class ModalShareStream:
                 rows = rows.drop("NT", "MOYEN")
             else:
                 rows = rows.select("IDENT", "NP", "ND", "NT", "MOYEN", "collected_at")
-            (rows.withColumn("batch_id", F.lit(batch_id))
+            (rows.withColumns({"batch_id": F.lit(batch_id), "bucket": household_bucket()})
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(self.path(f"landing/{name}")))
+             .partitionBy("batch_id", "bucket").parquet(self.path(f"landing/{name}")))
         touched = batch.select(*PERSON).where(F.col("IDENT").isNotNull() & F.col("NP").isNotNull()).distinct()
-        trips = self._landed(spark, "trips", batch_id)
-        legs = self._landed(spark, "legs", batch_id)
+        # at most BUCKETS small values: the landing partitions this batch needs
+        buckets = [r[0] for r in touched.select(household_bucket()).distinct().collect()]
+        trips = self._landed(spark, "trips", batch_id, buckets)
+        legs = self._landed(spark, "legs", batch_id, buckets)
         new = person_contributions(
             trips.join(touched, PERSON, "left_semi"), legs.join(touched, PERSON, "left_semi"), self.area
         )
         deltas = new
         if filesystem.exists(spark, self.path("deltas")):
-            earlier = spark.read.parquet(self.path("deltas")).where(F.col("batch_id") < batch_id).drop("batch_id")
+            earlier = spark.read.parquet(self.path("deltas")).where(
+                (F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets)
+            ).drop("batch_id", "bucket")
             old = earlier.join(touched, PERSON, "left_semi").groupBy(*PERSON, "modal_share_id", "mode").agg(
                 (-F.sum("weight")).alias("weight"), (-F.sum("trips")).alias("trips")
             )
             deltas = new.unionByName(old)
-        (deltas.withColumn("batch_id", F.lit(batch_id))
+        deltas = deltas.withColumns({"batch_id": F.lit(batch_id), "bucket": household_bucket()})
+        (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id", "bucket").parquet(self.path("deltas")))
+        written = spark.read.parquet(self.path("deltas")).where(F.col("batch_id") == batch_id)
+        (batch_totals(written).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path("deltas")))
-        current = spark.read.parquet(self.path("deltas")).where(F.col("batch_id") <= batch_id)
-        report_from_deltas(current).write.mode("overwrite").parquet(self.path("report"))
+         .partitionBy("batch_id").parquet(self.path("totals")))
+        totals = spark.read.parquet(self.path("totals")).where(F.col("batch_id") <= batch_id)
+        report_from_deltas(totals).write.mode("overwrite").parquet(self.path("report"))
         batch.unpersist()
 
 
@@ -170,5 +194,5 @@ def run_modal_share_stream(
 
 
 def current_report(spark: SparkSession, root: str) -> DataFrame:
-    """The report as of the last completed batch (recomputed from the deltas)."""
-    return report_from_deltas(spark.read.parquet(f"{root.rstrip('/')}/deltas"))
+    """The report as of the last completed batch, from the per-batch totals."""
+    return report_from_deltas(spark.read.parquet(f"{root.rstrip('/')}/totals"))
