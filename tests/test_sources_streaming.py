@@ -138,3 +138,17 @@ def _batch_tables(spark, trips, legs, area):
                              spark.createDataFrame(legs, SCHEMAS[LEGS_2018]))
     f = s18.filter_survey(clean, area)
     return f.trips, f.legs
+
+
+def test_incremental_ingest_round_trip(spark, data_root):
+    from wayfare.sources import tables
+
+    folder = f"{data_root}/sf0.001"
+    landed = ingest.incremental_survey_ingest(spark, folder, runs=4)
+    again = ingest.incremental_survey_ingest(spark, folder, runs=4)
+    raw = tables.trips_2018(spark, folder)
+    assert landed.count() == again.count() == raw.count()
+    assert landed.drop("ingest_cutoff").exceptAll(raw).count() == 0
+    assert raw.exceptAll(landed.drop("ingest_cutoff")).count() == 0
+    late = landed.where(F.col("collected_at") > F.col("ingest_cutoff")).count()
+    assert late == 0

@@ -22,10 +22,14 @@ _PART = "cutoff_part"
 
 
 def last_cutoff(spark: SparkSession, landing: str) -> int | None:
-    """The last landed cut-off, in microseconds since the epoch (UTC), or None."""
-    if not filesystem.exists(spark, landing):
-        return None
-    return spark.read.parquet(landing).agg(F.max(F.unix_micros("ingest_cutoff"))).first()[0]
+    """The last landed cut-off, in microseconds since the epoch (UTC), or None.
+
+    Read from the committed partition folder names (``cutoff_part=<micros>``),
+    which appear only when a run's write commits; no data is scanned.
+    """
+    prefix = f"{_PART}="
+    cuts = [int(d[len(prefix):]) for d in filesystem.list_dirs(spark, landing) if d.startswith(prefix)]
+    return max(cuts) if cuts else None
 
 
 def ingest_run(spark: SparkSession, source: DataFrame, landing: str, cutoff: int) -> None:
