@@ -700,6 +700,13 @@ def activity_duration_profile_2010(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+EDITION_MODE_COMPARISON_SQL = f"""
+SELECT '2018' AS edition, mode, nb_trips_W, percentage FROM ({s18.MODAL_SHARE_REPORT_SQL})
+WHERE modal_share_id = 'MS_mode_5'
+UNION ALL
+SELECT '2010', mode, nb_trips_W, percentage FROM ({MODAL_SHARE_2010_SQL})
+"""
+
 TRIP_RATES_BY_PERSON_GROUP_2010_SQL = SQL_2010_STEPS + """
 SELECT activity, has_license, count(*) AS persons, coalesce(sum(person_weight), 0.0) AS weighted_persons,
   coalesce(sum(person_weight * n), 0.0) AS weighted_trips,
