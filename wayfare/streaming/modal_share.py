@@ -37,7 +37,7 @@ from wayfare.plans import survey_2018 as s18
 from wayfare.sources import filesystem
 
 PERSON = ["IDENT", "NP"]
-BUCKETS = 256
+BUCKETS = 64
 TRIP = ["IDENT", "NP", "ND"]
 BLOCK_IDS = [b for b, _ in s18.SHARE_BLOCKS]
 
@@ -134,6 +134,7 @@ class ModalShareStream:
             else:
                 rows = rows.select("IDENT", "NP", "ND", "NT", "MOYEN", "collected_at")
             (rows.withColumns({"batch_id": F.lit(batch_id), "bucket": household_bucket()})
+             .repartition("bucket")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id", "bucket").parquet(self.path(f"landing/{name}")))
         touched = batch.select(*PERSON).where(F.col("IDENT").isNotNull() & F.col("NP").isNotNull()).distinct()
@@ -154,7 +155,7 @@ class ModalShareStream:
             )
             deltas = new.unionByName(old)
         deltas = deltas.withColumns({"batch_id": F.lit(batch_id), "bucket": household_bucket()})
-        (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (deltas.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "bucket").parquet(self.path("deltas")))
         written = spark.read.parquet(self.path("deltas")).where(F.col("batch_id") == batch_id)
         (batch_totals(written).withColumn("batch_id", F.lit(batch_id))
