@@ -454,7 +454,7 @@ def data_quality_report_2010(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- results stated in SQL (DuckDB), for tests
 
 def _cols(table: str, skip: tuple[str, ...], alias: str) -> str:
     return ", ".join(f"{alias}.{f.name} NULLS FIRST" for f in tables.SCHEMAS[table].fields if f.name not in skip)

@@ -488,7 +488,7 @@ def legs_with_trips_export(spark: SparkSession, folder: str, output: str | None
     return table
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- results stated in SQL (DuckDB), for tests
 # The same results stated over the raw tables, for tests.  Every query builds on
 # these common steps: area, numbered persons, cleaned and filtered trips and legs.
 
