@@ -57,7 +57,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     nothing.  Rows without a ``doc_id`` are returned with a null component.  Repeated rows are
     returned as often as they come.  Other columns are ignored.
     """
-    rule = Rule(words, percent)
+    rule = Rule(words, percent, meet=2, sketch_bits=22)
     parts, counters = describe(docs, rule)
     places = keep(first_places(parts), "places")
     met = meetings(prefix_lists(docs, rule, counters, light_size(counters, rule)), rule)

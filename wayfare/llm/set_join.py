@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from wayfare.llm.scratch import keep
 from wayfare.llm.words import ELEMENT_BITS, mix, sets_of, shingles_of, slices, words_of
 
-#: Counters of run frequencies: 4 MB, whatever the corpus.
-SKETCH_BITS = 20
 _SEGMENT = 1 << 14
+#: Marks the list of a pair of runs, where others have a run's place in the set.
+_PAIR = 1 << 30
 #: Longest list whose pairs are listed.
 LIST = 32
 #: Most members and set elements that one block of a meeting holds.
@@ -40,7 +40,7 @@ BLOCK_MEMBERS, BLOCK_ELEMENTS = 1024, 1 << 21
 _PARTS = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("n", pa.int32()), ("set_id", pa.int64()), ("counts", pa.binary())])
 _LISTS = pa.schema([("run", pa.int64()), ("set_id", pa.int64()), ("size_at", pa.int64())])
 _SETS = pa.schema([("set_id", pa.int64()), ("elements", pa.binary())])
-_MEETINGS = pa.schema([("unit", pa.int64()), ("set_id", pa.int64())])
+_MEETINGS = pa.schema([("unit", pa.int64()), ("set_id", pa.int64()), ("shared", pa.int32())])
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,11 @@ class Rule:
     words: int
     percent: int
     lines: bool = False
+    #: How many of their rarest runs two sets must share before they are compared, 1 or 2.  With 2, sets
+    #: are listed under one run more, and fewer of them meet for nothing.
+    meet: int = 1
+    #: Frequencies of runs are counted in 2**sketch_bits counters, whatever the corpus.
+    sketch_bits: int = 20
 
     def least_shared(self, n):
         """The fewest elements that a set of ``n`` shares with any partner."""
@@ -83,16 +88,24 @@ def describe(docs: DataFrame, rule: Rule) -> tuple[DataFrame, np.ndarray]:
     """Every part's place, size and set id, and the run counters of the corpus."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.int32)
+        counts, waiting = np.zeros(1 << rule.sketch_bits, np.int32), [np.empty(0, np.int32)]
+
+        def count() -> None:
+            counts[:] += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.int32)
+            del waiting[1:]
+
         for batch in batches:
             ids = batch.column(0)
             for low, _, buffer, offsets in slices(batch.column(1)):
                 cuts, owner, number = cut_parts(rule, buffer, offsets)
                 runs, first = shingles_of(words_of(buffer, cuts), rule.words)
-                counts += np.bincount((runs >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts)).astype(np.int32)
+                waiting.append((runs >> np.uint64(64 - rule.sketch_bits)).astype(np.int32))
+                if sum(map(len, waiting)) > 1 << 21:
+                    count()
                 elements, first = sets_of(runs, first)
                 columns = [ids.take(pa.array(owner + low)), number.astype(np.int32), np.diff(first).astype(np.int32), set_ids(elements, first)]
                 yield pa.record_batch([pa.array(c) for c in columns] + [pa.nulls(len(number), pa.binary())], schema=_PARTS)
+        count()
         packed = [zlib.compress(counts[i : i + _SEGMENT].tobytes(), 1) for i in range(0, len(counts), _SEGMENT)]
         n = len(packed)
         yield pa.record_batch([pa.nulls(n, pa.int64()), pa.array(range(n), pa.int32()), pa.array([-1] * n, pa.int32()), pa.nulls(n, pa.int64()), pa.array(packed)], schema=_PARTS)
@@ -107,8 +120,8 @@ def describe(docs: DataFrame, rule: Rule) -> tuple[DataFrame, np.ndarray]:
 
     table = keep(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(task, _ddl(_PARTS)), "parts")
     segments = table.where("n < 0").select("part", "counts").repartition("part").mapInArrow(total, "part int, counts binary")
-    counters = np.zeros(1 << SKETCH_BITS, np.int64)
-    for part, counts in segments.collect():  # a fixed 2**SKETCH_BITS counters
+    counters = np.zeros(1 << rule.sketch_bits, np.int64)
+    for part, counts in segments.collect():  # a fixed number of counters
         counters[part * _SEGMENT : (part + 1) * _SEGMENT] = np.frombuffer(counts, np.int64)
     return table.where("n >= 0").drop("counts"), counters
 
@@ -131,7 +144,7 @@ def prefix_lists(docs: DataFrame, rule: Rule, counters: np.ndarray, small: int =
     share one of the first ``n - least_shared(n) + 1`` elements, and two of one
     more.  Sets of up to ``small`` elements are listed under all pairs of the
     longer start; larger ones, and small ones that a larger one can match, under
-    each element of the shorter start.
+    each element of the start that ``rule.meet`` asks for.
     """
     rank = docs.sparkSession.sparkContext.broadcast(ranks(counters))  # one byte a counter
 
@@ -148,7 +161,7 @@ def prefix_lists(docs: DataFrame, rule: Rule, counters: np.ndarray, small: int =
                     seen.clear()
                 ids, n, low = ids[new], n[new], first[:-1][new]
                 start = n - rule.least_shared(n) + 1
-                single = np.where(n * 100 // rule.percent > small, start, 0)
+                single = np.where(n * 100 // rule.percent > small, np.minimum(start + rule.meet - 1, n), 0)
                 owner = np.repeat(np.arange(len(n)), single)
                 at = np.arange(len(owner)) - np.repeat(np.cumsum(single) - single, single)
                 runs, owners, ats = [elements[low[owner] + at]], [owner], [at]
@@ -158,7 +171,7 @@ def prefix_lists(docs: DataFrame, rule: Rule, counters: np.ndarray, small: int =
                     for i in range(j):
                         runs.append(mix(elements[low[have] + i] * np.uint64(3) + elements[low[have] + j]))
                         owners.append(have)
-                        ats.append(np.zeros(len(have), np.int64))
+                        ats.append(np.full(len(have), _PAIR))
                 owner = np.concatenate(owners)
                 columns = [np.concatenate(runs).view(np.int64), ids[owner], n[owner] << 32 | np.concatenate(ats)]
                 yield pa.record_batch([pa.array(c) for c in columns], schema=_LISTS)
@@ -194,22 +207,26 @@ def meetings(lists: DataFrame, rule: Rule) -> DataFrame:
                 continue
             group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, rows.shape[1])))
             big = sizes[group] > LIST
-            units, members = [heads[group[big]]], [rows[1][big]]
+            units, members, shared = [heads[group[big]]], [rows[1][big]], [np.full(np.count_nonzero(big), 2)]
             run, ids, n, at = rows[0][~big], rows[1][~big], rows[2][~big] >> 32, rows[2][~big] & 0xFFFFFFFF
             for d in range(1, LIST):
                 a = np.flatnonzero(run[d:] == run[:-d])
                 if not len(a):
                     break
                 b = a + d
-                most = np.minimum(at[a], at[b]) + 1 + np.minimum(n[a] - at[a], n[b] - at[b]) - 1
-                near = rule.links(np.minimum(most, np.minimum(n[a], n[b])), n[a], n[b])
+                most = np.minimum(at[a], at[b]) + np.minimum(n[a] - at[a], n[b] - at[b])
+                near = rule.links(np.where(at[a] == _PAIR, np.minimum(n[a], n[b]), most), n[a], n[b])
                 units.append(np.minimum(ids[a], ids[b])[near])
                 members.append(np.maximum(ids[a], ids[b])[near])
-            yield pa.record_batch([pa.array(np.concatenate(units)), pa.array(np.concatenate(members))], schema=_MEETINGS)
+                shared.append(np.where(at[a] == _PAIR, 2, 1)[near])
+            columns = [np.concatenate(units), np.concatenate(members), np.concatenate(shared).astype(np.int32)]
+            yield pa.record_batch([pa.array(c) for c in columns], schema=_MEETINGS)
 
     # Rows of a list arrive by size.  A run common in the corpus stands late in every set, so only copies share long lists.
-    found = lists.repartition("run").sortWithinPartitions("run", "size_at", "set_id").mapInArrow(task, _ddl(_MEETINGS)).distinct()
-    return keep(found.unionByName(found.select("unit", F.col("unit").alias("set_id"))).distinct(), "meetings")
+    found = lists.repartition("run").sortWithinPartitions("run", "size_at", "set_id").mapInArrow(task, _ddl(_MEETINGS))
+    # A pair that shares two runs meets in two short lists or in a long one, which counts as two.
+    found = keep(found.groupBy("unit", "set_id").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= rule.meet).drop("shared"), "meetings")
+    return found.unionByName(found.select("unit", F.col("unit").alias("set_id"))).distinct()
 
 
 def _and_last(batches: Iterator) -> Iterator:

@@ -18,24 +18,16 @@ import numpy as np
 import pyarrow as pa
 
 _SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
-#: Bytes hashed in one go; bounds the memory of the 8-byte columns.
-_BLOCK = 1 << 18
-_BASE = 0x9E3779B97F4A7C15 | 1
-_MASK = (1 << 64) - 1
+_RUN = np.uint64(0x9FB21C651E98DF25)
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
+_FOLD[0] = 255  # a byte that UTF-8 never uses; 0 parts words
 _FOLD[list(_SPACES)] = 0
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-_UP = _powers(_BASE, _BLOCK)
-_DOWN = _powers(pow(_BASE, -1, 1 << 64), _BLOCK)
+#: Keeps the first 0 to 8 bytes of a number whose lowest byte comes first.
+_HEAD = np.array([(1 << 8 * i) - 1 for i in range(9)], np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -59,25 +51,18 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(folded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of each span; spans are in ascending order and do not overlap."""
-    at_start, at_end = np.zeros(len(starts), np.uint64), np.zeros(len(ends), np.uint64)
-    total, up, scale = np.uint64(0), 1, np.empty(len(starts), np.uint64)
-    inverse, step_up = 1, pow(_BASE, _BLOCK, 1 << 64)
-    step_down = pow(step_up, -1, 1 << 64)
-    for low in range(0, len(folded), _BLOCK):
-        part = folded[low : low + _BLOCK]
-        sums = np.empty(len(part) + 1, np.uint64)
-        sums[0] = 0
-        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * _UP[: len(part)], out=sums[1:])
-        sums = sums * np.uint64(up) + total
-        a, b = np.searchsorted(starts, (low, low + len(part)))
-        at_start[a:b] = sums[starts[a:b] - low]
-        scale[a:b] = _DOWN[starts[a:b] - low] * np.uint64(inverse)
-        c, d = np.searchsorted(ends, (low, low + len(part)), side="right")
-        at_end[c:d] = sums[ends[c:d] - low]
-        total = sums[-1]
-        up, inverse = up * step_up & _MASK, inverse * step_down & _MASK
-    return mix((at_end - at_start) * scale + (ends - starts).astype(np.uint64))
+    """A hash of the bytes of each span, taken eight at a time."""
+    padded = np.concatenate((folded, np.zeros(8, np.uint8)))
+    eights = np.ndarray(len(folded) + 1, np.dtype("<u8"), padded.data, strides=(1,))
+    left = ends - starts
+    out = (eights[starts] & _HEAD[np.minimum(left, 8)]) + left.astype(np.uint64) * _RUN
+    some = np.flatnonzero(left > 8)
+    at = 8
+    while len(some):
+        out[some] = mix(out[some]) + (eights[starts[some] + at] & _HEAD[np.minimum(left[some] - at, 8)])
+        at += 8
+        some = some[left[some] > at]
+    return mix(out)
 
 
 @dataclass
@@ -97,7 +82,7 @@ def words_of(buffer: np.ndarray, offsets: np.ndarray, fold: np.ndarray | None =
 
     ``fold`` maps each byte to the one that is hashed, or to 0 if it parts words.
     """
-    folded = (_FOLD if fold is None else fold)[buffer]
+    folded = np.frombuffer(buffer.tobytes().translate((_FOLD if fold is None else fold).tobytes()), np.uint8)
     inside = np.zeros(len(buffer) + 1, np.bool_)
     np.not_equal(folded, 0, out=inside[:-1])
     begins = inside[:-1].copy()
@@ -116,18 +101,29 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer words has one run of all its words; a text without words has none.
     """
-    counts = np.diff(words.first)
-    n = len(words.hashes)
+    counts, hashes = np.diff(words.first), words.hashes
     runs = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     first = np.concatenate(([0], np.cumsum(runs)))
-    if not first[-1]:
-        return np.empty(0, np.uint64), first
-    at = np.repeat(words.first[:-1] - first[:-1], runs) + np.arange(first[-1])
-    length = np.repeat(np.minimum(counts, size), runs)
-    out = length.astype(np.uint64)
-    for k in range(size):
-        more = words.hashes[np.minimum(at + k, n - 1)]
-        out = np.where(k < length, mix(out * np.uint64(0x9FB21C651E98DF25) + more), out)
+    low = words.first[:-1]
+    out = np.empty(first[-1], np.uint64)
+    for length in range(1, size + 1):
+        some = np.flatnonzero(counts == length if length < size else counts >= size)
+        if not len(some):
+            continue
+        if length < size:
+            sums = hashes[low[some]]
+            for k in range(1, length):
+                sums = sums * _RUN + hashes[low[some] + k]
+            out[first[some]] = mix(sums + np.uint64(length))
+            continue
+        n = len(hashes) - size + 1
+        sums = hashes[:n].copy()
+        for k in range(1, size):
+            sums *= _RUN
+            sums += hashes[k : n + k]
+        inside = np.repeat(counts >= size, runs)
+        at = np.repeat(low - first[:-1], runs) + np.arange(first[-1])
+        out[inside] = mix(sums[at[inside]] + np.uint64(size))
     return out, first
 
 
