@@ -26,7 +26,7 @@ from wayfare.llm.words import mix
 
 _WORDS = re.compile(" *[^ ]+| +")
 _SPACE = "▁"
-_KEPT = 1 << 17
+_KEPT = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,25 @@ class Lattice:
                 better = score >= top
                 top, step = np.where(better, score, top), np.where(better, length, step)
             best[here], back[here] = top, step
-        return [self._path(edges, back, int(s), int(e), i, text) for i, (s, e) in enumerate(zip(starts, ends))]
+        # Walk back along all best paths at once; words with a character in bytes are walked one by one.
+        word, at, found = np.arange(len(words)), ends.copy(), []
+        odd = np.zeros(len(words), np.bool_)
+        while len(word):
+            length = back[at + word]
+            odd[word[length < 0]] = True
+            word, at, length = word[length > 0], at[length > 0], length[length > 0]
+            at = at - length
+            for some in np.unique(length):
+                here = length == some
+                found.append(np.stack((word[here], at[here], edges[int(some)][at[here]])))
+            word, at = word[at > starts[word]], at[at > starts[word]]
+        steps = np.concatenate(found, axis=1) if found else np.empty((3, 0), np.int64)
+        steps = steps[:, np.argsort(steps[1])]  # places in the joined text keep words in order
+        ids, cuts = steps[2].astype(np.int32).tobytes(), 4 * np.searchsorted(steps[0], np.arange(len(words) + 1))
+        out = [ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+        for i in np.flatnonzero(odd).tolist():
+            out[i] = self._path(edges, back, int(starts[i]), int(ends[i]), i, text)
+        return out
 
     def _path(self, edges: dict, back: np.ndarray, start: int, end: int, word: int, text: str) -> bytes:
         out, at = [], end

@@ -36,7 +36,7 @@ LABELLERS = (
 _WHOLE = np.arange(256, dtype=np.uint8)
 _WHOLE[0] = 255
 _WHOLE[[0x20, 9, 10, 11, 12, 13]] = 0
-_SHAPE = np.where(_WHOLE > 0, ord("a"), 0).astype(np.uint8)
+_SHAPE = np.where(_WHOLE > 0, ord("a"), ord(" ")).astype(np.uint8)
 _SHAPE[48:58] = ord("0")
 _SHAPE[65:91] = ord("A")
 _MARKS = np.zeros(256, np.bool_)

@@ -66,7 +66,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, held_out, most: int) ->
     return docs.join(F.broadcast(picked), "doc_id").select("text", F.col("_toxic").alias("toxic"))  # at most ``most`` ids
 
 
-def fit_toxicity(sample: DataFrame, features: int = 4096, steps: int = 400) -> ToxicityModel:
+def fit_toxicity(sample: DataFrame, features: int = 4096, steps: int = 1500) -> ToxicityModel:
     """Fit sentence scores to the document labels of a bounded ``sample`` (``text``, ``toxic``).
 
     Counts of documents by feature choose up to ``features`` features that mark
@@ -128,7 +128,7 @@ def fit_toxicity(sample: DataFrame, features: int = 4096, steps: int = 400) -> T
         unexplained = np.where(y > 0, np.exp(none) / np.maximum(1e-9, -np.expm1(none)), -1)
         by_sentence, rest = unexplained[document] * p, unexplained * p0 * plain
         gradient = np.concatenate((np.bincount(feature, by_sentence[at], minlength=len(chosen)), [by_sentence.sum() + rest.sum()]))
-        gradient[:-1] -= 0.05 * w[:-1]
+        gradient[:-1] -= 0.005 * w[:-1]
         state[0] = 0.9 * state[0] + 0.1 * gradient
         state[1] = 0.99 * state[1] + 0.01 * gradient**2
         w += 0.1 * (state[0] / (1 - 0.9**step)) / (np.sqrt(state[1] / (1 - 0.99**step)) + 1e-6)
