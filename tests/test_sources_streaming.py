@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfare.operators.quality import QualityCheckError
 from wayfare.plans import survey_2018 as s18
 from wayfare.sources import delimited, manifest, workbooks
 from wayfare.sources.tables import LEGS_2018, SCHEMAS, TRIPS_2018
@@ -152,3 +154,40 @@ def test_incremental_ingest_round_trip(spark, data_root):
     assert raw.exceptAll(landed.drop("ingest_cutoff")).count() == 0
     late = landed.where(F.col("collected_at") > F.col("ingest_cutoff")).count()
     assert late == 0
+
+
+@pytest.mark.parametrize("order", [("trips", "legs"), ("legs", "trips"), ("outside", "trips", "legs")])
+def test_share_stream_takes_batches_of_one_kind(spark, tmp_path, order):
+    def trip(i, mode, ordep="75"):
+        return (i, 1, 1, "75", 1, 10.0, ordep, 480.0, "75", 600.0, 1.0, mode, _ts(1))
+
+    trips, legs = [trip(1, "A1_TC"), trip(2, "A7_Marche")], [(1, 1, 1, 1, "B21", _ts(1)), (1, 1, 1, 2, "B12", _ts(1))]
+    outside = [trip(3, "A1_TC", "60")]  # its person is excluded
+    handler = modal_share.ModalShareStream(str(tmp_path / "state"), ["75", "92"])
+    for number, kind in enumerate(order):
+        handler.handle(modal_share.tagged_union(
+            spark.createDataFrame({"trips": trips, "outside": outside}.get(kind, []), SCHEMAS[TRIPS_2018]),
+            spark.createDataFrame(legs if kind == "legs" else [], SCHEMAS[LEGS_2018])), number)
+    got = modal_share.current_report(spark, str(tmp_path / "state")).collect()
+    expected = s18.modal_share(*_batch_tables(spark, trips, legs, ["75", "92"])).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
+def test_rows_without_numbers_are_counted(tmp_path):
+    path, unnumbered = tmp_path / "long.xlsx", tmp_path / "unnumbered.xlsx"
+    _xlsx(path, "S", [("banner",), ("banner",), ("A", "B"), *((i, "x") for i in range(20_000))])
+    with zipfile.ZipFile(path) as old, zipfile.ZipFile(unnumbered, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, re.sub(r' r="[A-Z]*\d+"', "", old.read(name).decode()))
+    chunks = list(workbooks.sheet_rows(unnumbered.read_bytes(), "long.xlsx", "S", ["A"], skip_rows=2))
+    assert [n for c in chunks for n in c["_row"]] == list(range(1, 20_001))
+    assert [int(a) for c in chunks for a in c["A"]] == list(range(20_000))
+
+
+def test_strict_contract_check_passes_on_clean_output(spark, data_root):
+    report = s18.contract_check_2018(spark, f"{data_root}/sf0.001")
+    if report.where("violations > 0").count():
+        with pytest.raises(QualityCheckError):
+            s18.contract_check_2018(spark, f"{data_root}/sf0.001", strict=True)
+    else:
+        assert s18.contract_check_2018(spark, f"{data_root}/sf0.001", strict=True).count() == report.count()

@@ -8,14 +8,15 @@ each sorted partition ``monotonically_increasing_id`` gives the row's
 position; the per-partition row counts (one small row per partition,
 broadcast) turn positions into consecutive ids.
 
-The sorted rows are checkpointed to the session's checkpoint folder when
-one is set, so the counts and the ids come from one materialised order and
-the lineage is cut.  Without one, the order is recomputed; it is
-reproducible because ties are broken on every column.
+The sorted rows are checkpointed, so the counts and the ids come from one
+materialised order: range bounds are sampled, and a second sort may cut the
+ranges elsewhere.  A local session without a checkpoint folder gets a temporary
+one; on a cluster the job stops with a message.
 """
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -27,9 +28,14 @@ _OFFSET = "_row_offset"
 _POSITION_BITS = 33
 
 
-def _checkpoint_folder(df: DataFrame) -> str | None:
+def _require_checkpoint_folder(df: DataFrame) -> None:
     sc = df.sparkSession.sparkContext
-    return sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return
+    folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+    if not folder and not sc.master.startswith("local"):
+        raise ValueError("dense ids need a shared checkpoint folder: set spark.checkpoint.dir")
+    sc.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wayfare-checkpoints-"))
 
 
 def dense_ids(
@@ -47,9 +53,8 @@ def dense_ids(
     """
     ties = list(tie_breakers) if tie_breakers is not None else [c for c in df.columns if c not in order_by]
     order = [F.col(c).asc_nulls_first() for c in list(order_by) + ties]
-    ranked = df.orderBy(*order).withColumn(_MID, F.monotonically_increasing_id())
-    if _checkpoint_folder(df):
-        ranked = ranked.checkpoint(eager=True)
+    _require_checkpoint_folder(df)
+    ranked = df.orderBy(*order).withColumn(_MID, F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col(_MID), _POSITION_BITS)
     position = F.col(_MID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = ranked.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))

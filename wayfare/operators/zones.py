@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from wayfare.functions import codes
 
-# Departments of a national registry number about a hundred; anything near this
-# bound means the registry is not what the survey jobs expect.
-MAX_AREA_DEPARTMENTS = 100_000
-
 
 def standardize_zones(registry: DataFrame) -> DataFrame:
     """Rename registry codes to ``iris_id, commune_id, departement_id`` (text) and ``region_id`` (int)."""
@@ -55,13 +51,10 @@ def study_area(zones: DataFrame, region: int | None = codes.SURVEY_REGION) -> li
     outside = F.lit(0) if region is None else F.count_if(~F.col("region_id").eqNullSafe(region))
     row = zones.agg(
         outside.alias("outside"),
-        F.count_distinct("departement_id").alias("n"),
         F.sort_array(F.collect_set("departement_id")).alias("departments"),
     ).first()
     if row["outside"]:
         raise ValueError(f"{row['outside']} selected zones lie outside region {region}")
-    if row["n"] > MAX_AREA_DEPARTMENTS:
-        raise ValueError(f"study area has {row['n']} departments, more than {MAX_AREA_DEPARTMENTS}")
     return list(row["departments"])
 
 

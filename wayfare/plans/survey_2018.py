@@ -261,17 +261,18 @@ def filter_stage(
     Fails when a selected zone lies outside the survey region.
     """
     store = store or StageStore.for_session(spark)
-    require_inputs(spark, [tables.table_path(folder, tables.ZONE_REGISTRY)])
     area = area_of(spark, folder, regions, departments)
     clean = clean_stage(spark, folder, store)
     inputs = [tables.table_path(folder, tables.TRIPS_2018), tables.table_path(folder, tables.LEGS_2018)]
+    sizes = require_inputs(spark, inputs + [tables.table_path(folder, tables.ZONE_REGISTRY)])
 
     def build(save):
+        save("inputs", input_report(spark, sizes))
         filtered = filter_survey(clean, area, save)
         save("contract_check", contract_check(filtered))
 
     out = store.stage("survey_2018_filter", inputs, {"area": area}, build,
-                      ["persons", "trips", "legs", "contract_check"])
+                      ["persons", "trips", "legs", "inputs", "contract_check"])
     return Survey(out["persons"], out["trips"], out["legs"])
 
 
@@ -449,9 +450,12 @@ def contract_check(survey: Survey) -> DataFrame:
     return contract_violations(survey.trips, survey.legs, TRIP_COLUMNS, ROUTE_COLUMNS)
 
 
-def contract_check_2018(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations of the published trip and leg tables' contract, one row per check."""
-    return contract_check(filter_stage(spark, folder))
+def contract_check_2018(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Violations of the published trip and leg tables' contract, one row per check; ``strict`` raises if there are any."""
+    report = contract_check(filter_stage(spark, folder))
+    if strict:
+        raise_on_violations(report)
+    return report
 
 
 LEG_TRIP_JOIN_KEYS = ["person_id", "egt_household_id", "egt_person_id", "egt_household_person_id", "egt_trip_id"]

@@ -11,7 +11,7 @@ Every row therefore lands exactly once, whatever the number of runs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +37,10 @@ def ingest_run(spark: SparkSession, source: DataFrame, landing: str, cutoff: int
     previous = last_cutoff(spark, landing)
     if previous is not None and cutoff <= previous:
         return
-    ts = F.unix_micros("collected_at")
-    window = ts <= F.lit(cutoff)
+    # Compared as timestamps, so that the scan skips row groups outside the window.
+    window = F.col("collected_at") <= F.timestamp_micros(F.lit(cutoff))
     if previous is not None:
-        window = window & (ts > F.lit(previous))
+        window = window & (F.col("collected_at") > F.timestamp_micros(F.lit(previous)))
     batch = source.where(window).withColumns({
         "ingest_cutoff": F.timestamp_micros(F.lit(cutoff)),
         _PART: F.lit(cutoff),
@@ -57,18 +57,12 @@ def arrival_cutoffs(source: DataFrame, runs: int) -> list[int]:
     return sorted({int(q) for q in qs if q < top}) + [int(top)]
 
 
-def ingest_all(spark: SparkSession, source: DataFrame, landing: str, cutoffs: Sequence[int]) -> DataFrame:
-    for c in cutoffs:
-        ingest_run(spark, source, landing, c)
-    return spark.read.parquet(landing).drop(_PART)
-
-
 def incremental_survey_ingest(spark: SparkSession, folder: str, runs: int = 6) -> DataFrame:
     """Land the recent edition's trips and legs in ``runs`` arrival cut-offs; return the trip landing table.
 
     Landing tables live under the session's shared checkpoint folder, in a
-    sub-folder named after the inputs and code, so a rerun resumes after the
-    stored cut-off and lands nothing twice.
+    sub-folder named after the source folder, so a rerun resumes after the stored
+    cut-off, lands what has arrived since, and lands nothing twice.
     """
     from wayfare.plans.stages import StageStore
     from wayfare.sources import tables
@@ -76,8 +70,7 @@ def incremental_survey_ingest(spark: SparkSession, folder: str, runs: int = 6) -
     store = StageStore.for_session(spark)
     if store.root is None:
         raise ValueError("incremental ingest needs a shared folder: set spark.checkpoint.dir")
-    inputs = [tables.table_path(folder, tables.TRIPS_2018), tables.table_path(folder, tables.LEGS_2018)]
-    base = f"{store.root}/ingest-{store.fingerprint('ingest', inputs, {})}"
+    base = f"{store.root}/ingest-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:20]}"
     trips = tables.trips_2018(spark, folder)
     legs = tables.legs_2018(spark, folder)
     cutoffs = arrival_cutoffs(trips.select("collected_at").unionByName(legs.select("collected_at")), runs)

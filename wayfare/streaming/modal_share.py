@@ -29,18 +29,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayfare.functions import scalars as S
 from wayfare.operators.sequences import car_transit_signatures, classify_trips
 from wayfare.operators.shares import percentage_within, block_order
 from wayfare.plans import survey_2018 as s18
-from wayfare.sources import filesystem
+from wayfare.sources import filesystem, tables
 
 PERSON = ["IDENT", "NP"]
 BUCKETS = 64
 TRIP = ["IDENT", "NP", "ND"]
 BLOCK_IDS = [b for b, _ in s18.SHARE_BLOCKS]
 
+# Read with fixed schemas: a batch may bring rows of one kind only, or none that count.
+_PLACE = [T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())]
+LANDED = {
+    "trips": T.StructType(tables.SCHEMAS[tables.TRIPS_2018].fields + _PLACE),
+    "legs": T.StructType(tables.SCHEMAS[tables.LEGS_2018].fields + _PLACE),
+}
+TOTALS = "modal_share_id string, mode string, weight double, trips long, batch_id long"
+DELTAS = f"IDENT long, NP int, {TOTALS}, bucket int"
+
 
 def person_contributions(trips: DataFrame, legs: DataFrame, area: list[str]) -> DataFrame:
     """Per person kept by the cleaning and area rules: (block, label) weight sums and trip rows.
@@ -120,7 +130,7 @@ class ModalShareStream:
         return f"{self.root}/{name}"
 
     def _landed(self, spark: SparkSession, name: str, upto: int, buckets: list[int]) -> DataFrame:
-        df = spark.read.parquet(self.path(f"landing/{name}"))
+        df = spark.read.schema(LANDED[name]).parquet(self.path(f"landing/{name}"))
         return df.where((F.col("batch_id") <= upto) & F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -147,7 +157,7 @@ class ModalShareStream:
         )
         deltas = new
         if filesystem.exists(spark, self.path("deltas")):
-            earlier = spark.read.parquet(self.path("deltas")).where(
+            earlier = spark.read.schema(DELTAS).parquet(self.path("deltas")).where(
                 (F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets)
             ).drop("batch_id", "bucket")
             old = earlier.join(touched, PERSON, "left_semi").groupBy(*PERSON, "modal_share_id", "mode").agg(
@@ -157,11 +167,11 @@ class ModalShareStream:
         deltas = deltas.withColumns({"batch_id": F.lit(batch_id), "bucket": household_bucket()})
         (deltas.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "bucket").parquet(self.path("deltas")))
-        written = spark.read.parquet(self.path("deltas")).where(F.col("batch_id") == batch_id)
+        written = spark.read.schema(DELTAS).parquet(self.path("deltas")).where(F.col("batch_id") == batch_id)
         (batch_totals(written).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path("totals")))
-        totals = spark.read.parquet(self.path("totals")).where(F.col("batch_id") <= batch_id)
+        totals = spark.read.schema(TOTALS).parquet(self.path("totals")).where(F.col("batch_id") <= batch_id)
         report_from_deltas(totals).write.mode("overwrite").parquet(self.path("report"))
         batch.unpersist()
 
@@ -196,4 +206,4 @@ def run_modal_share_stream(
 
 def current_report(spark: SparkSession, root: str) -> DataFrame:
     """The report as of the last completed batch, from the per-batch totals."""
-    return report_from_deltas(spark.read.parquet(f"{root.rstrip('/')}/totals"))
+    return report_from_deltas(spark.read.schema(TOTALS).parquet(f"{root.rstrip('/')}/totals"))
