@@ -29,4 +29,6 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so that later steps neither recompute it nor depend on one executor."""
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
+    # Spark deletes the shuffle files of a finished step once the driver has collected its garbage.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
