@@ -36,10 +36,12 @@ _PAIR = 1 << 30
 LIST = 32
 #: Most members and set elements that one block of a meeting holds.
 BLOCK_MEMBERS, BLOCK_ELEMENTS = 1024, 1 << 21
+#: Bits of the table by which tasks pick out the sets to compare.
+SLOTS = 1 << 24
 
 _PARTS = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("n", pa.int32()), ("set_id", pa.int64()), ("counts", pa.binary())])
 _LISTS = pa.schema([("run", pa.int64()), ("set_id", pa.int64()), ("size_at", pa.int64())])
-_SETS = pa.schema([("set_id", pa.int64()), ("elements", pa.binary())])
+_SETS = pa.schema([("set_id", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int32()), ("elements", pa.binary())])
 _MEETINGS = pa.schema([("unit", pa.int64()), ("set_id", pa.int64()), ("shared", pa.int32())])
 
 
@@ -234,25 +236,39 @@ def _and_last(batches: Iterator) -> Iterator:
     yield None
 
 
+def slots_of(places: DataFrame) -> np.ndarray:
+    """One bit for each of ``SLOTS`` values of a place's ``set_id``, ``doc_id`` and ``part``; set where ``places`` has one."""
+    slot = F.col("set_id").bitwiseXOR(F.col("doc_id")).bitwiseXOR(F.shiftleft(F.col("part").cast("long"), 12))
+    slots = places.select(slot.bitwiseAND(F.lit(SLOTS - 1)).alias("slot"))
+    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
+    held = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()  # SLOTS / 64 rows at most
+    out = np.zeros(SLOTS >> 6, np.int64)
+    out[held["at"].to_numpy()] = held["bits"].to_numpy()
+    return out
+
+
 def sets_at(docs: DataFrame, places: DataFrame, rule: Rule) -> DataFrame:
-    """The sets found at ``places`` (``doc_id``, ``part``), as sorted 8-byte elements."""
+    """The sets that stand at ``places`` (``set_id``, ``doc_id``, ``part``), as sorted 8-byte elements.
+
+    Texts are not shuffled: each task picks out its sets by a bit table of fixed size.  A
+    few sets of other places come along, the more the fuller the table is; joins on the place drop them.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(slots_of(places))  # SLOTS bits
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch.column(1)
-            for low, high, buffer, offsets in slices(batch.column(0)):
+            doc_ids = batch.column(0).to_numpy()
+            for low, _, buffer, offsets in slices(batch.column(1)):
                 cuts, owner, number = cut_parts(rule, buffer, offsets)
                 elements, first = sets_of(*shingles_of(words_of(buffer, cuts), rule.words))
-                ids, parts = set_ids(elements, first), wanted[low:high]
-                begins = np.searchsorted(owner, np.arange(high - low))
-                at = np.repeat(begins, parts.value_lengths().to_numpy()) + parts.flatten().to_numpy()
-                at = at[at < len(ids)]
+                ids, doc_id = set_ids(elements, first), doc_ids[owner + low]
+                slot = (ids ^ doc_id ^ number << 12) & (SLOTS - 1)
+                at = np.flatnonzero((sent.value[slot >> 6] >> (slot & 63) & 1 == 1) & (np.diff(first) > 0))
                 held = [elements[first[i] : first[i + 1]].tobytes() for i in at]
-                yield pa.record_batch([pa.array(ids[at]), pa.array(held, pa.binary())], schema=_SETS)
+                yield pa.record_batch([pa.array(ids[at]), pa.array(doc_id[at]), pa.array(number[at].astype(np.int32)), pa.array(held, pa.binary())], schema=_SETS)
 
-    parts = places.groupBy("doc_id").agg(F.collect_set("part").alias("parts"))  # of one document
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(parts, "doc_id")
-    return texts.select("text", "parts").mapInArrow(task, _ddl(_SETS))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(task, _ddl(_SETS))
 
 
 def linked(docs: DataFrame, places: DataFrame, met: DataFrame, rule: Rule, digest: Callable) -> DataFrame:
@@ -262,14 +278,13 @@ def linked(docs: DataFrame, places: DataFrame, met: DataFrame, rule: Rule, diges
     where it stands.  ``digest`` gets a symmetric matrix of the links between a
     unit's sets in the order of their places, and returns two arrays of row numbers.
     """
-    rows = met.join(places, "set_id")
+    rows = keep(met.join(places, "set_id"), "members")
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("n") / BLOCK_ELEMENTS)).cast("int")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int").alias("own")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = rows.join(rows.groupBy("unit").agg(blocks.alias("blocks")), "unit").select("unit", "set_id", "doc_id", "part", own, other)
     key = ["unit", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
-    held = sets_at(docs, rows.select("doc_id", "part").distinct(), rule)
-    together = dealt.select(*key, "doc_id", "part", "set_id").join(held, "set_id")
+    together = dealt.select(*key, "doc_id", "part", "set_id").join(sets_at(docs, rows, rule), ["set_id", "doc_id", "part"])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, sets = None, [], []
