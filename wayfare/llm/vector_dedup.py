@@ -35,8 +35,22 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min(F.struct("label", "size", "vector")).alias("row")).select("vec_id", "row.*")
 
 
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One link from each vector to the first of those that the links ``a``, ``b`` reach."""
+    nodes, ends = np.unique(np.stack((a, b)), return_inverse=True)
+    left, right = ends.reshape(2, -1)
+    root, before = np.arange(len(nodes)), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        np.minimum.at(root, left, before[right])
+        np.minimum.at(root, right, before[left])
+        root = root[root]
+    some = root != np.arange(len(nodes))
+    return nodes[some], nodes[root[some]]
+
+
 def neighbour_pairs(rows: DataFrame, cosine: float, passes: int, window: int, seed: int) -> DataFrame:
-    """Pairs ``(a, b)`` at or above ``cosine`` that stand within ``window`` places of each other in some pass.
+    """Pairs ``(a, b)`` that keep together what links at ``cosine`` within ``window`` places of some pass.
 
     Each pass orders the vectors of a label by 64 concatenated signs of random
     projections.  Ranges of that order are dealt to tasks, so a large label is spread out.
@@ -72,8 +86,9 @@ def neighbour_pairs(rows: DataFrame, cosine: float, passes: int, window: int, se
                     left.append(own[near])
                     right.append(own[near + d])
                 rest = [tuple(group[low]), own[-window:], x[-window:]]
-                if left:
-                    yield pa.RecordBatch.from_pydict({"a": pa.array(np.concatenate(left)), "b": pa.array(np.concatenate(right))})
+                if any(map(len, left)):
+                    a, b = spanning_links(np.concatenate(left), np.concatenate(right))
+                    yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
 
     order = ["pass", "label", "size", "key", "vec_id"]
     projected = rows.select("vec_id", "label", "size", "vector").mapInArrow(project, _SORTED)
@@ -83,6 +98,7 @@ def neighbour_pairs(rows: DataFrame, cosine: float, passes: int, window: int, se
 def count_links(rows: DataFrame, groups: DataFrame, cosine: float) -> DataFrame:
     """``(vec_id, n_links)``: how many vectors of its group (``node``, ``component``) each one links with.
 
+    A row of ``rows`` counts as many times as ``copies`` says.
     All vectors of a group are compared, in pairs of blocks of bounded size, and only counts leave a task.
     """
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -92,7 +108,7 @@ def count_links(rows: DataFrame, groups: DataFrame, cosine: float) -> DataFrame:
     pairs = dealt.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "vec_id")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sides, vectors = None, [], [], []
+        key, ids, sides, copies, vectors = None, [], [], [], []
 
         def counted() -> pa.RecordBatch:
             x, side, here = np.stack(vectors), np.array(sides), np.array(ids)
@@ -101,23 +117,24 @@ def count_links(rows: DataFrame, groups: DataFrame, cosine: float) -> DataFrame:
             np.fill_diagonal(links, False)
             if key[1] != key[2]:  # pairs within a block are counted where the block meets itself
                 links &= side[:, None] != side[None, :]
-            return pa.RecordBatch.from_pydict({"vec_id": pa.array(here), "n": pa.array(links.sum(axis=1))})
+            return pa.RecordBatch.from_pydict({"vec_id": pa.array(here), "n": pa.array(links @ np.array(copies))})
 
         for batch in batches:
-            columns = [c.to_pylist() for c in batch.columns[:5]]
-            for *now, side, vec_id, vector in zip(*columns, batch.column(5)):
+            columns = [c.to_pylist() for c in batch.columns[:6]]
+            for *now, side, vec_id, times, vector in zip(*columns, batch.column(6)):
                 if now != key:
                     if ids:
                         yield counted()
-                    key, ids, sides, vectors = now, [], [], []
+                    key, ids, sides, copies, vectors = now, [], [], [], []
                 ids.append(vec_id)
+                copies.append(times)
                 sides.append(side)
                 vectors.append(vector.values.to_numpy())
         if ids:
             yield counted()
 
-    together = pairs.join(rows.select("vec_id", "vector"), "vec_id").repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
-    counts = together.select("component", "i", "j", "own", "vec_id", "vector").mapInArrow(task, "vec_id long, n long")
+    together = pairs.join(rows.select("vec_id", "copies", "vector"), "vec_id").repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
+    counts = together.select("component", "i", "j", "own", "vec_id", "copies", "vector").mapInArrow(task, "vec_id long, n long")
     return counts.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
 
 
@@ -133,13 +150,19 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, passes: int = 16, win
     lengths link with nothing.  Rows without an id get null in the last two columns.  Repeated ids
     count as one vector; each of their rows is returned.
     """
-    rows = keep(_usable(vectors), "vectors")
-    pairs = neighbour_pairs(rows, cosine, passes, window, seed)
-    groups = keep(connected_components(pairs.where("a <> b").distinct()), "groups")
+    named = keep(_usable(vectors).withColumn("same", F.struct("label", F.xxhash64("vector"), F.xxhash64(F.reverse("vector")))), "vectors")
+    # Equal vectors are one from here on, so a large group of copies costs no more than a single vector.
+    first = F.min_by(F.struct("label", "size", "vector"), "vec_id").alias("row")
+    rows = named.groupBy("same").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), first)
+    rows = keep(rows.select("same", "vec_id", "copies", "row.*"), "distinct-vectors")
+    groups = keep(connected_components(neighbour_pairs(rows, cosine, passes, window, seed)), "groups")
     counts = groups.join(count_links(rows, groups, cosine), F.col("node") == F.col("vec_id")).select("vec_id", "n_links", "component")
-    named = vectors.select(F.col("vec_id").cast("long")).join(counts, "vec_id", "left")
+    links = F.coalesce("n_links", F.lit(0).cast("long")) + F.col("copies") - 1
+    found = keep(rows.join(counts, "vec_id", "left").select("same", links.alias("n_links"), F.coalesce("component", "vec_id").alias("component")), "links")
+    found = named.select("vec_id", "same").join(found, "same").select("vec_id", "n_links", "component")
     component = F.coalesce("component", "vec_id")
-    return named.select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    every = vectors.select(F.col("vec_id").cast("long")).join(found, "vec_id", "left")
+    return every.select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
 
 
 def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
