@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.llm.judged import documents_that_pass
 from wayfare.llm.words import slices, words_of
 
 FEATURE_BITS = 14
@@ -148,29 +149,35 @@ def fit_quality(docs: DataFrame, most: int = 20_000, steps: int = 300) -> np.nda
     return w
 
 
+def qualities(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The quality (0 to 1) of each text; 0 without words."""
+    out = np.zeros(len(texts))
+    for low, high, buffer, offsets in slices(texts):
+        _, owner, feature = traits(buffer, offsets)
+        count = np.bincount(owner, minlength=high - low)
+        score = weights[-1] + np.bincount(owner, weights[feature], minlength=high - low) / np.maximum(count, 1)
+        out[low:high] = np.where(count > 0, 1 / (1 + np.exp(-score)), 0.0)
+    return out
+
+
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id`` and ``quality`` (0 to 1) of every row; a text without words, or a null one, has quality 0."""
     sent = docs.sparkSession.sparkContext.broadcast(weights)  # a weight for each of 2**FEATURE_BITS buckets
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w = sent.value
         for batch in batches:
-            for low, high, buffer, offsets in slices(batch.column(1)):
-                _, owner, feature = traits(buffer, offsets)
-                count = np.bincount(owner, minlength=high - low)
-                score = w[-1] + np.bincount(owner, w[feature], minlength=high - low) / np.maximum(count, 1)
-                yield pa.record_batch([batch.column(0)[low:high], pa.array(np.where(count > 0, 1 / (1 + np.exp(-score)), 0.0))], names=["doc_id", "quality"])
+            yield pa.record_batch([batch.column(0), pa.array(qualities(batch.column(1), sent.value))], names=["doc_id", "quality"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(task, "doc_id long, quality double")
 
 
 def drop_poor(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` scores below ``threshold``; rows without an id stay.
+    """``docs`` without the rows whose text scores below ``threshold``; rows without a ``doc_id`` stay.
 
     Repeated rows go or stay together.  An empty table stays empty.
     """
-    poor = score_quality(docs, fit_quality(docs)).where(F.col("quality") < threshold).select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(*docs.columns)
+    sent = docs.sparkSession.sparkContext.broadcast(fit_quality(docs))
+    return documents_that_pass(docs, lambda texts: qualities(texts, sent.value) >= threshold)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.llm.judged import documents_that_pass
 from wayfare.llm.words import slices, span_hashes, words_of
 
 FEATURE_BITS = 20
@@ -136,6 +137,17 @@ def fit_toxicity(sample: DataFrame, features: int = 4096, steps: int = 1500) ->
     return ToxicityModel(weights, float(w[-1]))
 
 
+def _judged(buffer: np.ndarray, offsets: np.ndarray, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sentence offsets, the text and the score (as log-odds) of each sentence, and the noisy-or of each text."""
+    cuts, text, sentence, found = _sentences(buffer, offsets)
+    marked = np.flatnonzero((model.weights[found] != 0).any(axis=0))
+    kind, word = np.nonzero(model.weights[found[:, marked]])
+    pairs = np.unique(sentence[marked[word]].astype(np.int64) << 32 | found[kind, marked[word]])
+    score = model.bias + np.bincount(pairs >> 32, model.weights[pairs & 0xFFFFFFFF], minlength=len(text))
+    none = np.bincount(text, -np.logaddexp(0, score), minlength=len(offsets) - 1)
+    return cuts, text, score, -np.expm1(none)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` (0 to 1) and ``offending``, the sentences that score at least half, to ``doc_id``.
 
@@ -145,19 +157,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)  # a weight for each of 2**FEATURE_BITS buckets
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = sent.value.weights, sent.value.bias
         for batch in batches:
             for low, high, buffer, offsets in slices(batch.column(1)):
-                cuts, text, sentence, found = _sentences(buffer, offsets)
-                marked = np.flatnonzero((weights[found] != 0).any(axis=0))
-                kind, word = np.nonzero(weights[found[:, marked]])
-                pairs = np.unique(sentence[marked[word]].astype(np.int64) << 32 | found[kind, marked[word]])
-                score = bias + np.bincount(pairs >> 32, weights[pairs & 0xFFFFFFFF], minlength=len(text))
-                none = np.bincount(text, -np.logaddexp(0, score), minlength=high - low)
+                cuts, text, score, toxicity = _judged(buffer, offsets, sent.value)
                 bad = np.flatnonzero(score >= 0)
                 held = pa.array([buffer[cuts[i] : cuts[i + 1]].tobytes().decode("utf-8", "replace").strip() for i in bad], pa.string())
                 ends = pa.array(np.searchsorted(text[bad], np.arange(high - low + 1)).astype(np.int32))
-                yield pa.record_batch([batch.column(0)[low:high], pa.array(-np.expm1(none)), pa.ListArray.from_arrays(ends, held)], names=["doc_id", "score", "offending"])
+                yield pa.record_batch([batch.column(0)[low:high], pa.array(toxicity), pa.ListArray.from_arrays(ends, held)], names=["doc_id", "score", "offending"])
 
     chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return chosen.mapInArrow(task, "doc_id long, score double, offending array<string>")
@@ -175,9 +181,14 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> T
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` scores at least ``threshold``; rows without an id stay."""
-    toxic = score_toxicity(docs, model).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text scores at least ``threshold``; rows without a ``doc_id`` stay."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def harmless(texts: pa.Array) -> np.ndarray:
+        scores = [_judged(buffer, offsets, sent.value)[3] for _, _, buffer, offsets in slices(texts)]
+        return np.concatenate([np.empty(0), *scores]) < threshold
+
+    return documents_that_pass(docs, harmless)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
