@@ -223,10 +223,12 @@ def clean_stage(spark: SparkSession, folder: str, store: StageStore | None = Non
     return Survey2010(out["households"], out["persons"], out["trips"])
 
 
-def filter_stage(spark: SparkSession, folder: str, store: StageStore | None = None) -> Survey2010:
+def filter_stage(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=(), store: StageStore | None = None
+) -> Survey2010:
     store = store or StageStore.for_session(spark)
     require_inputs(spark, [tables.table_path(folder, tables.ZONE_REGISTRY)])
-    area = s18.area_of(spark, folder)
+    area = s18.area_of(spark, folder, regions, departments)
     clean = clean_stage(spark, folder, store)
     inputs = [tables.table_path(folder, n) for n in (tables.HOUSEHOLDS_2010, tables.PERSONS_2010, tables.TRIPS_2010)]
     sizes = require_inputs(spark, inputs + [tables.table_path(folder, tables.ZONE_REGISTRY)])
@@ -382,17 +384,21 @@ def survey_2010_clean(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def residents_only_2010(spark: SparkSession, folder: str) -> DataFrame:
-    area = s18.area_of(spark, folder)
+def residents_only_2010(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
+    area = s18.area_of(spark, folder, regions, departments)
     persons = link_stage(spark, folder)["persons"]
     return persons.where(~S.is_outside("departement_id", area)).select(
         "person_id", "egt_household_id", "egt_person_id", "departement_id"
     )
 
 
-def survey_2010_filter(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def survey_2010_filter(
+    spark: SparkSession, folder: str, strict: bool = False, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
     """Filtered persons; the filtered households and trips are written beside them."""
-    s = filter_stage(spark, folder)
+    s = filter_stage(spark, folder, regions, departments)
     if strict:
         bad = contract_check_2010(s).where(F.col("violations") > 0).collect()
         if bad:
@@ -400,13 +406,17 @@ def survey_2010_filter(spark: SparkSession, folder: str, strict: bool = False) -
     return s.persons
 
 
-def contract_check_2010_query(spark: SparkSession, folder: str) -> DataFrame:
+def contract_check_2010_query(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
     """Violations of the published older-edition tables, one row per check (all 0 when they pass)."""
-    return contract_check_2010(filter_stage(spark, folder))
+    return contract_check_2010(filter_stage(spark, folder, regions, departments))
 
 
-def modal_share_2010(spark: SparkSession, folder: str) -> DataFrame:
-    trips = filter_stage(spark, folder).trips
+def modal_share_2010(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
+    trips = filter_stage(spark, folder, regions, departments).trips
     share = weighted_share(trips.withColumn("modal_share_id", F.lit("MS_mode_2010")), "mode", by=["modal_share_id"])
     return share.select("modal_share_id", "mode", "nb_trips_W", "percentage")
 
@@ -415,8 +425,10 @@ def vehicles_band(n: Column) -> Column:
     return F.when(n.isNull(), F.lit("unknown")).when(n >= 3, F.lit("3+")).otherwise(n.cast("string"))
 
 
-def modal_share_by_car_ownership_2010(spark: SparkSession, folder: str) -> DataFrame:
-    trips = filter_stage(spark, folder).trips
+def modal_share_by_car_ownership_2010(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
+    trips = filter_stage(spark, folder, regions, departments).trips
     hh = link_stage(spark, folder)["households"].select("household_id", "number_of_vehicles")
     banded = trips.join(hh, "household_id", "left").withColumn("vehicles", vehicles_band(F.col("number_of_vehicles")))
     return weighted_share(banded, "mode", by=["vehicles"])
@@ -424,7 +436,7 @@ def modal_share_by_car_ownership_2010(spark: SparkSession, folder: str) -> DataF
 
 def edition_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
     recent = s18.modal_share_report(spark, folder).where(F.col("modal_share_id") == "MS_mode_5")
-    older = modal_share_2010(spark, folder)
+    older = modal_share_2010(spark, folder, regions, departments)
     cols = ["mode", "nb_trips_W", "percentage"]
     return recent.select(F.lit("2018").alias("edition"), *cols).unionByName(
         older.select(F.lit("2010").alias("edition"), *cols)
@@ -660,14 +672,16 @@ def activity_group(employed: Column, studies: Column) -> Column:
     return F.when(employed, F.lit("employed")).when(studies, F.lit("student")).otherwise(F.lit("other"))
 
 
-def trip_rates_by_person_group_2010(spark: SparkSession, folder: str) -> DataFrame:
+def trip_rates_by_person_group_2010(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
     """Weighted trips per person by activity and licence among filtered persons.
 
     A person's trips are their kept (repaired) trips; persons without trips
     count with zero.  trips_per_person = weighted trips / weighted persons,
     NULL when the group's person weight is 0.
     """
-    s = filter_stage(spark, folder)
+    s = filter_stage(spark, folder, regions, departments)
     per_person = s.trips.groupBy("person_id").agg(F.count(F.lit(1)).alias("_n"))
     persons = s.persons.join(per_person, "person_id", "left").select(
         activity_group(F.col("employed"), F.col("studies")).alias("activity"), "has_license", "person_weight",
@@ -685,9 +699,11 @@ def trip_rates_by_person_group_2010(spark: SparkSession, folder: str) -> DataFra
     )
 
 
-def activity_duration_profile_2010(spark: SparkSession, folder: str) -> DataFrame:
+def activity_duration_profile_2010(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
     """Per destination purpose: trips with a next trip, their weight, and the weighted mean activity minutes."""
-    trips = filter_stage(spark, folder).trips.where(F.col("activity_duration").isNotNull())
+    trips = filter_stage(spark, folder, regions, departments).trips.where(F.col("activity_duration").isNotNull())
     agg = trips.groupBy("following_purpose").agg(
         F.count(F.lit(1)).cast("long").alias("trips"),
         weight_sum("trip_weight").alias("nb_trips_W"),

@@ -347,52 +347,68 @@ def survey_2018_clean_legs(spark: SparkSession, folder: str) -> DataFrame:
     return clean_stage(spark, folder).legs
 
 
-def survey_2018_filter_trips(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def survey_2018_filter_trips(
+    spark: SparkSession, folder: str, strict: bool = False, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
     """The filtered trips; ``strict`` raises when the output contract check finds violations."""
-    s = filter_stage(spark, folder)
+    s = filter_stage(spark, folder, regions, departments)
     if strict:
         raise_on_violations(contract_check(s))
     return s.trips
 
 
-def survey_2018_filter_persons(spark: SparkSession, folder: str) -> DataFrame:
-    return filter_stage(spark, folder).persons.select("egt_household_person_id", "person_id")
+def survey_2018_filter_persons(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
+    return filter_stage(spark, folder, regions, departments).persons.select("egt_household_person_id", "person_id")
 
 
-def survey_2018_filter_legs(spark: SparkSession, folder: str) -> DataFrame:
-    return filter_stage(spark, folder).legs
+def survey_2018_filter_legs(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
+    return filter_stage(spark, folder, regions, departments).legs
 
 
-def trip_signatures_2018(spark: SparkSession, folder: str) -> DataFrame:
-    return trip_signatures(filter_stage(spark, folder).legs)
+def trip_signatures_2018(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
+    return trip_signatures(filter_stage(spark, folder, regions, departments).legs)
 
 
-def intermodal_classification_2018(spark: SparkSession, folder: str) -> DataFrame:
-    return classified_trips(filter_stage(spark, folder)).select(
+def intermodal_classification_2018(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
+    return classified_trips(filter_stage(spark, folder, regions, departments)).select(
         "person_id", "egt_trip_id", "trip_weight", "mode_5", "mode_7", "intermode_5", "intermode_7"
     )
 
 
-def modal_share_report(spark: SparkSession, folder: str) -> DataFrame:
+def modal_share_report(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
     """Flagship: weighted modal shares of the filtered trips under four classifications."""
-    s = filter_stage(spark, folder)
+    s = filter_stage(spark, folder, regions, departments)
     return modal_share(s.trips, s.legs)
 
 
-def weighted_totals_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+def weighted_totals_by_mode(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
     """Weight sum, weight count and trip count per classification and label."""
-    classified = classified_trips(filter_stage(spark, folder))
+    classified = classified_trips(filter_stage(spark, folder, regions, departments))
     totals = label_totals(classified, [(c, c) for _, c in SHARE_BLOCKS])
     return totals.withColumnRenamed("modal_share_id", "scheme")
 
 
-def modal_share_reference_categories(spark: SparkSession, folder: str) -> DataFrame:
+def modal_share_reference_categories(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
     """The share report plus zero rows for main-mode labels that the area rule emptied.
 
     The extra labels are those of the cleaned trips (before the area rule); the
     intermode blocks list observed labels only.
     """
-    s = filter_stage(spark, folder)
+    s = filter_stage(spark, folder, regions, departments)
     clean = clean_stage(spark, folder)
     classified = intermodal_classification(s.trips.select(*TRIP_KEYS, "trip_weight", "mode_5", "mode_7"), s.legs)
     totals = label_totals(classified, SHARE_BLOCKS)
@@ -436,23 +452,29 @@ def exclusion_audit(ids: DataFrame, clean_trips: DataFrame, area: list[str]) ->
     return missing.unionByName(out_of_area)
 
 
-def exclusion_audit_2018(spark: SparkSession, folder: str) -> DataFrame:
+def exclusion_audit_2018(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
     out = clean_stage_tables(spark, folder)
-    return exclusion_audit(out["person_ids"], out["trips"], area_of(spark, folder))
+    return exclusion_audit(out["person_ids"], out["trips"], area_of(spark, folder, regions, departments))
 
 
-def out_of_area_persons_2018(spark: SparkSession, folder: str) -> DataFrame:
+def out_of_area_persons_2018(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
     """Cleaned persons the study-area rule removes, with the reason."""
-    return area_flags(clean_stage(spark, folder).trips, area_of(spark, folder))
+    return area_flags(clean_stage(spark, folder).trips, area_of(spark, folder, regions, departments))
 
 
 def contract_check(survey: Survey) -> DataFrame:
     return contract_violations(survey.trips, survey.legs, TRIP_COLUMNS, ROUTE_COLUMNS)
 
 
-def contract_check_2018(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def contract_check_2018(
+    spark: SparkSession, folder: str, strict: bool = False, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
     """Violations of the published trip and leg tables' contract, one row per check; ``strict`` raises if there are any."""
-    report = contract_check(filter_stage(spark, folder))
+    report = contract_check(filter_stage(spark, folder, regions, departments))
     if strict:
         raise_on_violations(report)
     return report
