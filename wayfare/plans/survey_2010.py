@@ -434,8 +434,10 @@ def modal_share_by_car_ownership_2010(
     return weighted_share(banded, "mode", by=["vehicles"])
 
 
-def edition_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    recent = s18.modal_share_report(spark, folder).where(F.col("modal_share_id") == "MS_mode_5")
+def edition_mode_comparison(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
+    recent = weighted_share(s18.filter_stage(spark, folder, regions, departments).trips, "mode_5")
     older = modal_share_2010(spark, folder, regions, departments)
     cols = ["mode", "nb_trips_W", "percentage"]
     return recent.select(F.lit("2018").alias("edition"), *cols).unionByName(
