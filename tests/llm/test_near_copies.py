@@ -83,6 +83,14 @@ def test_lines_equal_those_of_all_pairs(spark):
     assert got == want | {100: None, 101: "", None: lines[0]}
 
 
+def test_lines_are_numbered_within_their_own_text(spark):
+    line = "the same seven words stand here again"
+    rows = [(1, line, 0, None), (2, "ends in a feed\n", 0, None), (3, f"{line}\nclean three", 0, None), (4, "", 0, None), (5, None, 0, None)]
+    rows += [(6, "\n\n", 0, None), (7, f"clean seven\n{line}\n", 0, None), (8, f"{line}\nclean eight", 0, None)]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()}
+    assert got == {i: t for i, t, *_ in rows} | {3: "clean three", 7: "clean seven\n", 8: "clean eight"}
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(4, text, 1, "a"), (2, text + " more", 2, "b"), (2, text + " more", 2, "b"), (9, "other", 3, "c"), (None, text, 4, "d")]

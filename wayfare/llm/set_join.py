@@ -71,9 +71,11 @@ def cut_parts(rule: Rule, buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.n
     if not rule.lines:
         n = len(offsets) - 1
         return offsets, np.arange(n), np.zeros(n, np.int64)
-    low = np.sort(np.concatenate((offsets[:-1], np.flatnonzero(buffer == 10) + 1)), kind="stable")
-    owner = np.searchsorted(offsets[:-1], low, side="right") - 1
-    # A line feed that ends a text would start a part at the next text's offset; that part is empty.
+    feeds = np.flatnonzero(buffer == 10)
+    # A line belongs to the text that holds the line feed before it, also where the next text starts at the same offset.
+    owner = np.concatenate((np.arange(len(offsets) - 1), np.searchsorted(offsets, feeds, side="right") - 1))
+    order = np.argsort(owner, kind="stable")
+    low, owner = np.concatenate((offsets[:-1], feeds + 1))[order], owner[order]
     first = np.searchsorted(owner, np.arange(len(offsets) - 1))
     return np.append(low, offsets[-1]), owner, np.arange(len(low)) - first[owner]
 
