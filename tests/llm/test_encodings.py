@@ -67,6 +67,13 @@ def test_fingerprints_locate_edits(spark):
     assert found[0] == found[9] and found[6] == found[7] and len(set(found)) == len(TEXTS) - 2
 
 
+def test_fingerprints_do_not_depend_on_the_text_before():
+    text = "  starts with spaces and goes on"
+    before = [f"word{i}" for i in range(40)]
+    found = fingerprints_of(*text_buffer(pa.array([x for word in before for x in (word, text)])))[1::2]
+    assert set(found) == set(fingerprints_of(*text_buffer(pa.array([text]))))
+
+
 def test_token_counts_equal_those_of_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.createDataFrame([(i, t, "web", None) for i, t in enumerate(TEXTS)], "doc_id long, text string, source string, lang string")

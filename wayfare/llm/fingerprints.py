@@ -41,6 +41,7 @@ def fingerprints_of(buffer: np.ndarray, offsets: np.ndarray) -> list[str]:
     """The fingerprints of the texts that ``offsets`` cut out of ``buffer``."""
     words = words_of(buffer, offsets)
     ends = np.flatnonzero(words.hashes[:-1] % np.uint64(4) == 0) + 1 if len(words.hashes) else np.empty(0, np.int64)
+    ends = ends[~np.isin(ends, words.first)]  # the last word of a text says nothing about the next text
     lines = np.flatnonzero(buffer == 10) + 1
     texts = offsets[:-1][np.diff(offsets) > 0]
     paragraphs = np.union1d(texts, lines[lines < len(buffer)])
