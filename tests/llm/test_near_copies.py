@@ -65,7 +65,11 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, words, percent,
     assert len(got) == len(rows)
 
 
-def test_lines_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize(("words", "limits"), [(5, None), (1, None), (1, (2, 9))])
+def test_lines_equal_those_of_all_pairs(spark, monkeypatch, words, limits):
+    if limits:  # lists of every length already for a few rows
+        monkeypatch.setattr(set_join, "LIST", limits[0])
+        monkeypatch.setattr(set_join, "SIGNED_LIST", limits[1])
     rng = random.Random(5)
     lines = [t for _, t, *_ in corpus(9) if t is not None and "\n" not in t]
     rows = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randrange(1, 5))), i, "own column") for i in range(60)]
@@ -74,15 +78,21 @@ def test_lines_equal_those_of_all_pairs(spark):
     for doc_id, text, *_ in rows[:-3]:
         kept = []
         for line in text.split("\n"):
-            own = runs(line, 5)
+            own = runs(line, words)
             if not any(linked(own, s, 80) for s in seen):
                 kept.append(line)
             seen.append(own)
         want[doc_id] = "\n".join(kept) if "".join(kept).strip() or kept == text.split("\n") else ""
-    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA), words).collect()}
     assert got == want | {100: None, 101: "", None: lines[0]}
 
 
+def test_a_line_with_one_other_word_in_the_middle_repeats(spark):
+    rows = [(1, "a b c d e f g h i", 0, None), (2, "a b c d x f g h i\nstays", 0, None), (3, "a b c d y z g h i", 0, None)]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: rows[0][1], 2: "stays", 3: rows[2][1]}
+
+
 def test_lines_are_numbered_within_their_own_text(spark):
     line = "the same seven words stand here again"
     rows = [(1, line, 0, None), (2, "ends in a feed\n", 0, None), (3, f"{line}\nclean three", 0, None), (4, "", 0, None), (5, None, 0, None)]

@@ -34,6 +34,8 @@ _SEGMENT = 1 << 14
 _PAIR = 1 << 30
 #: Longest list whose pairs are listed.
 LIST = 32
+#: Longest list of which signatures pick out the members that may have a partner.
+SIGNED_LIST = 1024
 #: Most members and set elements that one block of a meeting holds.
 BLOCK_MEMBERS, BLOCK_ELEMENTS = 1024, 1 << 21
 #: Bits of the table by which tasks pick out the sets to compare.
@@ -41,6 +43,7 @@ SLOTS = 1 << 24
 
 _PARTS = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("n", pa.int32()), ("set_id", pa.int64()), ("counts", pa.binary())])
 _LISTS = pa.schema([("run", pa.int64()), ("set_id", pa.int64()), ("size_at", pa.int64())])
+_SIGNED = _LISTS.append(pa.field("signature", pa.int64()))
 _SETS = pa.schema([("set_id", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int32()), ("elements", pa.binary())])
 _MEETINGS = pa.schema([("unit", pa.int64()), ("set_id", pa.int64()), ("shared", pa.int32())])
 
@@ -57,6 +60,8 @@ class Rule:
     meet: int = 1
     #: Frequencies of runs are counted in 2**sketch_bits counters, whatever the corpus.
     sketch_bits: int = 20
+    #: Lists carry a signature of each set.  It rules out most pairs of up to a hundred elements that share only their rarest ones.
+    signed: bool = False
 
     def least_shared(self, n):
         """The fewest elements that a set of ``n`` shares with any partner."""
@@ -88,6 +93,16 @@ def set_ids(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(np.diff(first) > 0, ids, np.uint64(0)).view(np.int64)
 
 
+def signatures(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, 64 bits that say whether an odd number of its elements fall on them.
+
+    Two sets differ in at least as many elements as their signatures differ in bits.
+    """
+    odd = np.zeros(len(elements) + 1, np.uint64)
+    np.bitwise_xor.accumulate(np.uint64(1) << (elements & np.uint64(63)), out=odd[1:])
+    return (odd[first[1:]] ^ odd[first[:-1]]).view(np.int64)
+
+
 def describe(docs: DataFrame, rule: Rule) -> tuple[DataFrame, np.ndarray]:
     """Every part's place, size and set id, and the run counters of the corpus."""
 
@@ -151,6 +166,7 @@ def prefix_lists(docs: DataFrame, rule: Rule, counters: np.ndarray, small: int =
     each element of the start that ``rule.meet`` asks for.
     """
     rank = docs.sparkSession.sparkContext.broadcast(ranks(counters))  # one byte a counter
+    schema = _SIGNED if rule.signed else _LISTS
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -163,6 +179,7 @@ def prefix_lists(docs: DataFrame, rule: Rule, counters: np.ndarray, small: int =
                 new = np.fromiter((not (i in seen or seen.add(i)) for i in ids.tolist()), np.bool_, len(ids)) & (n > 0)
                 if len(seen) > 1 << 18:
                     seen.clear()
+                signature = signatures(elements, first)[new] if rule.signed else None
                 ids, n, low = ids[new], n[new], first[:-1][new]
                 start = n - rule.least_shared(n) + 1
                 single = np.where(n * 100 // rule.percent > small, np.minimum(start + rule.meet - 1, n), 0)
@@ -178,16 +195,19 @@ def prefix_lists(docs: DataFrame, rule: Rule, counters: np.ndarray, small: int =
                         ats.append(np.full(len(have), _PAIR))
                 owner = np.concatenate(owners)
                 columns = [np.concatenate(runs).view(np.int64), ids[owner], n[owner] << 32 | np.concatenate(ats)]
-                yield pa.record_batch([pa.array(c) for c in columns], schema=_LISTS)
+                if rule.signed:
+                    columns.append(signature[owner])
+                yield pa.record_batch([pa.array(c) for c in columns], schema=schema)
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(task, _ddl(_LISTS))
+    return docs.select(F.col("text").cast("string")).mapInArrow(task, _ddl(schema))
 
 
 def meetings(lists: DataFrame, rule: Rule) -> DataFrame:
     """``(unit, set_id)``: sets that have to be compared with the others of their unit."""
+    width, most_held = len(lists.columns), max(LIST, SIGNED_LIST) if rule.signed else LIST
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.empty((3, 0), np.int64)
+        rest = np.empty((width, 0), np.int64)
         long: tuple[int, int] | None = None  # the run and first set of a long list that goes on
         for batch in _and_last(batches):
             rows = rest if batch is None else np.concatenate((rest, np.stack([c.to_numpy() for c in batch.columns])), axis=1)
@@ -201,28 +221,41 @@ def meetings(lists: DataFrame, rule: Rule) -> DataFrame:
             sizes = np.diff(np.append(starts, len(run)))
             heads = rows[1][starts]
             if long and run[0] == long[0]:
-                sizes[0], heads[0] = sizes[0] + LIST, long[1]
-            rest = np.empty((3, 0), np.int64)
-            if batch is not None and sizes[-1] <= LIST:  # the last list may go on in the next batch
+                sizes[0], heads[0] = sizes[0] + most_held, long[1]
+            rest = np.empty((width, 0), np.int64)
+            if batch is not None and sizes[-1] <= most_held:  # the last list may go on in the next batch
                 rest, rows = rows[:, starts[-1] :], rows[:, : starts[-1]]
                 starts, sizes, heads = starts[:-1], sizes[:-1], heads[:-1]
-            long = (int(run[-1]), int(heads[-1])) if len(sizes) and sizes[-1] > LIST and not rest.shape[1] else None
+            long = (int(run[-1]), int(heads[-1])) if len(sizes) and sizes[-1] > most_held and not rest.shape[1] else None
             if not rows.shape[1]:
                 continue
             group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, rows.shape[1])))
-            big = sizes[group] > LIST
+            big = sizes[group] > most_held
             units, members, shared = [heads[group[big]]], [rows[1][big]], [np.full(np.count_nonzero(big), 2)]
-            run, ids, n, at = rows[0][~big], rows[1][~big], rows[2][~big] >> 32, rows[2][~big] & 0xFFFFFFFF
-            for d in range(1, LIST):
+            run, ids, n, at, group = rows[0][~big], rows[1][~big], rows[2][~big] >> 32, rows[2][~big] & 0xFFFFFFFF, group[~big]
+            signature = rows[3][~big].view(np.uint64) if rule.signed else None
+            whole, partnered = sizes[group] > LIST, np.zeros(len(run), np.bool_)
+            for d in range(1, most_held):
                 a = np.flatnonzero(run[d:] == run[:-d])
                 if not len(a):
                     break
                 b = a + d
                 most = np.minimum(at[a], at[b]) + np.minimum(n[a] - at[a], n[b] - at[b])
-                near = rule.links(np.where(at[a] == _PAIR, np.minimum(n[a], n[b]), most), n[a], n[b])
-                units.append(np.minimum(ids[a], ids[b])[near])
-                members.append(np.maximum(ids[a], ids[b])[near])
-                shared.append(np.where(at[a] == _PAIR, 2, 1)[near])
+                most = np.where(at[a] == _PAIR, np.minimum(n[a], n[b]), most)
+                if rule.signed:
+                    most = np.minimum(most, (n[a] + n[b] - np.bitwise_count(signature[a] ^ signature[b])) // 2)
+                near = rule.links(most, n[a], n[b])
+                a, b = a[near], b[near]
+                partnered[a[whole[a]]] = partnered[b[whole[a]]] = True
+                a, b = a[~whole[a]], b[~whole[a]]
+                units.append(np.minimum(ids[a], ids[b]))
+                members.append(np.maximum(ids[a], ids[b]))
+                shared.append(np.where(at[a] == _PAIR, 2, 1))
+            some = np.flatnonzero(partnered)
+            _, first, of = np.unique(group[some], return_index=True, return_inverse=True)
+            units.append(ids[some[first[of]]])
+            members.append(ids[some])
+            shared.append(np.full(len(some), 2))
             columns = [np.concatenate(units), np.concatenate(members), np.concatenate(shared).astype(np.int32)]
             yield pa.record_batch([pa.array(c) for c in columns], schema=_MEETINGS)
 
