@@ -32,5 +32,16 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch):
     assert all(found[i] == (0, i, True) for i in [*range(900, 907), 950]) and found[None] == (0, None, None)
 
 
+def test_one_link_between_large_groups_joins_them(spark):
+    # cos 21.565 degrees is 0.93: only the two vectors amid the crowds are near enough to link across.
+    rng = np.random.default_rng(5)
+    turned = lambda degrees: np.eye(64)[0] * np.cos(np.radians(degrees)) + np.eye(64)[1] * np.sin(np.radians(degrees))
+    a, b = (turned(at) + rng.standard_normal((1500, 64)) * 1e-4 for at in (0, 21.7))
+    x = np.concatenate((a[:750], [turned(0.1)], a[750:], b[:750], [turned(21.6)], b[750:])).astype(np.float32)
+    got = {r.vec_id: r for r in near_vectors(spark.createDataFrame([(i, v.tolist(), 0, 1) for i, v in enumerate(x)], SCHEMA)).collect()}
+    assert {r.component_id for r in got.values()} == {0}
+    assert [got[i].n_links for i in (0, 750, 2251, 3001)] == [1500, 1501, 1501, 1500]
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).collect() == []

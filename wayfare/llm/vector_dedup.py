@@ -1,4 +1,4 @@
-"""Near-duplicate vectors by sorted passes over random projections."""
+"""Near-duplicate vectors by exact comparison within each label."""
 
 from __future__ import annotations
 
@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm.components import connected_components
+from wayfare.llm.ngram_join import spanning_links
 from wayfare.llm.scratch import keep
 
-#: Most vectors in a block of a group whose links are counted.
+#: Vectors in a block of a label, on average; each block is compared with all others of the label.
 BLOCK = 2048
 
-_SORTED = "pass int, label long, size int, key long, vec_id long, vector array<float>"
-
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
     """Unit vectors in double precision."""
@@ -35,115 +34,60 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min(F.struct("label", "size", "vector")).alias("row")).select("vec_id", "row.*")
 
 
-def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One link from each vector to the first of those that the links ``a``, ``b`` reach."""
-    nodes, ends = np.unique(np.stack((a, b)), return_inverse=True)
-    left, right = ends.reshape(2, -1)
-    root, before = np.arange(len(nodes)), None
-    while before is None or (root != before).any():
-        before = root.copy()
-        np.minimum.at(root, left, before[right])
-        np.minimum.at(root, right, before[left])
-        root = root[root]
-    some = root != np.arange(len(nodes))
-    return nodes[some], nodes[root[some]]
-
-
-def neighbour_pairs(rows: DataFrame, cosine: float, passes: int, window: int, seed: int) -> DataFrame:
-    """Pairs ``(a, b)`` that keep together what links at ``cosine`` within ``window`` places of some pass.
+def compare_labels(rows: DataFrame, cosine: float) -> DataFrame:
+    """``(a, b, n)``: ``a`` has ``n`` links, each counted as often as ``copies`` says, or, with a null ``n``, is connected with ``b``.
 
-    Each pass orders the vectors of a label by 64 concatenated signs of random
-    projections.  Ranges of that order are dealt to tasks, so a large label is spread out.
+    All vectors of a label are compared, in pairs of blocks of bounded size.  Only counts and as few
+    links as keep together what is linked leave a task.
     """
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    sizes = rows.groupBy("label", "size").agg(blocks)  # one row for each label
+    own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("own")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    dealt = rows.join(sizes, ["label", "size"]).select("label", "size", own, other, "vec_id", "copies", "vector")
+    key = ["label", "size", "i", "j"]
+    dealt = dealt.select("label", "size", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "vec_id", "copies", "vector")
+
+    def compared(key: tuple, held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        own, ids, copies, x = (np.concatenate(c) for c in zip(*held))
+        links = x @ x.T >= cosine
+        np.fill_diagonal(links, False)
+        if key[2] != key[3]:  # pairs within a block are compared where the block meets itself
+            links &= own[:, None] != own[None, :]
+        some = np.flatnonzero(links.any(axis=1))
+        if len(some):
+            links, ids = links[np.ix_(some, some)], ids[some]
+            left, right = spanning_links(links)
+            nothing = pa.nulls(len(ids), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(ids), nothing, pa.array(links @ copies[some])], names=["a", "b", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right]), pa.nulls(len(left), pa.int64())], names=["a", "b", "n"])
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, labels, sizes, vectors = batch.columns
-            every = sizes.to_numpy()
-            for size in np.unique(every):
-                some = pa.array(np.flatnonzero(every == size))
-                x = _matrix(vectors.take(some), int(size))
-                planes = np.random.default_rng([seed, int(size)])
-                for k in range(passes):
-                    signs = x @ planes.standard_normal((int(size), 64)) > 0
-                    key = np.packbits(signs, axis=1).view(">u8").astype(np.uint64).view(np.int64).ravel()
-                    n = len(key)
-                    yield pa.RecordBatch.from_arrays([pa.array([k] * n, pa.int32()), labels.take(some), sizes.take(some), pa.array(key), ids.take(some), vectors.take(some)], names=["pass", "label", "size", "key", "vec_id", "vector"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[tuple] = []  # the last rows before this batch
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held = None, []
         for batch in batches:
-            group = np.stack([batch.column(i).to_numpy() for i in range(3)], axis=1).astype(np.int64)
-            ids, sizes = batch.column(4).to_numpy(), batch.column(2).to_numpy()
-            cuts = np.flatnonzero(np.concatenate(([True], (group[1:] != group[:-1]).any(axis=1), [True])))
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch.column(i).to_numpy() for i in range(4)], axis=1).astype(np.int64)
+            own, ids, copies = (batch.column(i).to_numpy() for i in range(4, 7))
+            cuts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1), [True])))
             for low, high in zip(cuts[:-1], cuts[1:]):
-                x, own = _matrix(batch.column(5)[low:high], int(sizes[low])), ids[low:high]
-                if rest and rest[0] == tuple(group[low]):
-                    x, own = np.concatenate((rest[2], x)), np.concatenate((rest[1], own))
-                left, right = [], []
-                for d in range(1, min(window, len(own) - 1) + 1):
-                    near = np.flatnonzero(np.einsum("ij,ij->i", x[d:], x[:-d]) >= cosine)
-                    left.append(own[near])
-                    right.append(own[near + d])
-                rest = [tuple(group[low]), own[-window:], x[-window:]]
-                if any(map(len, left)):
-                    a, b = spanning_links(np.concatenate(left), np.concatenate(right))
-                    yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
-
-    order = ["pass", "label", "size", "key", "vec_id"]
-    projected = rows.select("vec_id", "label", "size", "vector").mapInArrow(project, _SORTED)
-    return projected.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "a long, b long")
-
-
-def count_links(rows: DataFrame, groups: DataFrame, cosine: float) -> DataFrame:
-    """``(vec_id, n_links)``: how many vectors of its group (``node``, ``component``) each one links with.
-
-    A row of ``rows`` counts as many times as ``copies`` says.
-    All vectors of a group are compared, in pairs of blocks of bounded size, and only counts leave a task.
-    """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = groups.join(sizes, "component").select("component", F.col("node").alias("vec_id"), own, other)
-    pairs = dealt.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "vec_id")
+                now = tuple(keys[low].tolist())
+                if now != key and held:
+                    yield from compared(key, held)
+                    held = []
+                key = now
+                held.append((own[low:high], ids[low:high], copies[low:high], _matrix(batch.column(7)[low:high], now[1])))
+        if held:
+            yield from compared(key, held)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sides, copies, vectors = None, [], [], [], []
+    return dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(task, "a long, b long, n long")
 
-        def counted() -> pa.RecordBatch:
-            x, side, here = np.stack(vectors), np.array(sides), np.array(ids)
-            x = _matrix(pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]), x.shape[1])
-            links = x @ x.T >= cosine
-            np.fill_diagonal(links, False)
-            if key[1] != key[2]:  # pairs within a block are counted where the block meets itself
-                links &= side[:, None] != side[None, :]
-            return pa.RecordBatch.from_pydict({"vec_id": pa.array(here), "n": pa.array(links @ np.array(copies))})
 
-        for batch in batches:
-            columns = [c.to_pylist() for c in batch.columns[:6]]
-            for *now, side, vec_id, times, vector in zip(*columns, batch.column(6)):
-                if now != key:
-                    if ids:
-                        yield counted()
-                    key, ids, sides, copies, vectors = now, [], [], [], []
-                ids.append(vec_id)
-                copies.append(times)
-                sides.append(side)
-                vectors.append(vector.values.to_numpy())
-        if ids:
-            yield counted()
-
-    together = pairs.join(rows.select("vec_id", "copies", "vector"), "vec_id").repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
-    counts = together.select("component", "i", "j", "own", "vec_id", "copies", "vector").mapInArrow(task, "vec_id long, n long")
-    return counts.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-
-
-def near_vectors(vectors: DataFrame, cosine: float = 0.93, passes: int = 16, window: int = 64, seed: int = 7) -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors`` (``vec_id``, ``embedding``, ``label``).
 
     Vectors link when their labels are equal and their cosine, in double precision, is at least
-    ``cosine``.  Sorted passes find the groups; a link that joins two groups is missed
-    if its ends stand further than ``window`` apart in every pass.  Within a group all links are counted.
+    ``cosine``.  Every link is found; the work grows with the square of the distinct vectors of a label.
     ``component_id`` is the smallest id that links reach; one vector of each group is kept.
 
     Vectors that are null, empty, zero or hold null or non-finite numbers, null labels and vectors of other
@@ -155,8 +99,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, passes: int = 16, win
     first = F.min_by(F.struct("label", "size", "vector"), "vec_id").alias("row")
     rows = named.groupBy("same").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), first)
     rows = keep(rows.select("same", "vec_id", "copies", "row.*"), "distinct-vectors")
-    groups = keep(connected_components(neighbour_pairs(rows, cosine, passes, window, seed)), "groups")
-    counts = groups.join(count_links(rows, groups, cosine), F.col("node") == F.col("vec_id")).select("vec_id", "n_links", "component")
+    found = keep(compare_labels(rows, cosine), "compared")
+    groups = connected_components(found.where("n is null"))
+    counts = found.where("n is not null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
+    counts = counts.join(groups, F.col("vec_id") == F.col("node")).select("vec_id", "n_links", "component")
     links = F.coalesce("n_links", F.lit(0).cast("long")) + F.col("copies") - 1
     found = keep(rows.join(counts, "vec_id", "left").select("same", links.alias("n_links"), F.coalesce("component", "vec_id").alias("component")), "links")
     found = named.select("vec_id", "same").join(found, "same").select("vec_id", "n_links", "component")
