@@ -8,10 +8,11 @@ from collections import defaultdict
 
 import pyarrow as pa
 import tiktoken
+from pyspark.sql import functions as F
 
 from wayfare.llm import packing
 from wayfare.llm.fingerprints import changed_paragraphs, fingerprints_of, likeness, with_fingerprints
-from wayfare.llm.packing import pack_documents
+from wayfare.llm.packing import pack_documents, packed_documents
 from wayfare.llm.piece_lattice import Lattice, decode_pieces, encode_pieces, read_pieces
 from wayfare.llm.scratch import new_folder
 from wayfare.llm.token_counts import PATTERN, TokenTotals, count_tokens, deleted, inserted, revised
@@ -107,7 +108,9 @@ def test_sequences_hold_whole_documents_without_conflicts(spark, monkeypatch):
     for r in pack_documents(docs, 128).collect():
         packed[r.sequence].append(r)
         lengths[r.doc_id] += r.length
-    assert lengths == {i: -(-len((r[1] or "").encode()) // 4) + 1 for i, r in by_id.items()}
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokens = {r.doc_id: r.tokens for r in count_tokens(docs.withColumn("lang", F.lit("en")), path, "v1").collect()}
+    assert lengths == {i: tokens[i] + 1 for i in by_id}
     for held in packed.values():
         held.sort(key=lambda r: r.position)
         assert sum(r.length for r in held) <= 128
@@ -115,3 +118,12 @@ def test_sequences_hold_whole_documents_without_conflicts(spark, monkeypatch):
         for column in (1, 2):
             known = [by_id[r.doc_id][column] for r in held if by_id[r.doc_id][column] is not None]
             assert len(known) == len(set(known))
+
+
+def test_near_copies_of_other_sources_are_kept_apart(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"{text} end{i}", f"s{i}") for i in range(6)] + [(10 + i, f"short text {i}", f"t{i}") for i in range(6)]
+    folder = new_folder(spark, "packing-test")
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{folder}/documents.parquet")
+    sequences = {r.doc_id: r.sequence for r in packed_documents(spark, folder).collect()}
+    assert len(sequences) == 12 and len({sequences[i] for i in range(6)}) == 6

@@ -7,6 +7,7 @@ is spread over all tasks and memory stays bounded.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -14,6 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.llm.ngram_join import near_copies
+from wayfare.llm.scratch import keep
+from wayfare.llm.token_counts import tokens_for_text
+
 #: Expected number of documents in a shard.
 SHARD = 4096
 
@@ -83,15 +88,23 @@ def pack(docs: DataFrame, length: Column, source: Column, copies: Column, capaci
     return rows.repartition("shard").sortWithinPartitions("shard", F.desc("last"), "doc_id").mapInArrow(task, _PACKED)
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 2048, ranks_file: str | None = None, groups: DataFrame | None = None) -> DataFrame:
     """Pack ``docs`` (``doc_id``, ``text``, ``source``) into sequences of ``capacity`` tokens.
 
-    A token is taken as four bytes of text, and each document ends with one more.  Equal texts are copies.
+    Tokens are those of the vocabulary in ``ranks_file``, and each document ends with one more.  The file defaults to
+    ``byte_bpe_50k.tiktoken`` in the folder that the environment variable TOKENIZER_DIR names.
+    Documents with equal ``copies`` in ``groups`` (``doc_id``, ``copies``) are copies; all others are if their texts are equal.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return pack(docs, F.ceil(F.octet_length(text) / 4) + 1, F.col("source"), F.xxhash64(text), capacity)
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    same = F.xxhash64(F.coalesce("text", F.lit(""))).alias("same")
+    sizes = keep(tokens_for_text(docs.select(F.col("doc_id").cast("long"), "source", same, "text"), ranks_file), "sizes")
+    if groups is not None:
+        sizes = sizes.join(groups.groupBy("doc_id").agg(F.min("copies").alias("copies")), "doc_id", "left").withColumn("same", F.coalesce("copies", "same"))
+    return pack(sizes, F.col("tokens") + 1, F.col("source"), F.col("same"), capacity)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, packed into training sequences."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """All documents, packed into training sequences that hold no two near-copies."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    groups = near_copies(docs).where("n_shingles > 0").select("doc_id", F.col("component_id").alias("copies"))
+    return pack_documents(docs, groups=keep(groups, "copies"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wayfare.sources import filesystem
 
@@ -31,30 +32,38 @@ _TOTALS = "source string, lang string, tokenizer_version string, documents long,
 
 
 def count_tokens(docs: DataFrame, ranks_file: str, version: str) -> DataFrame:
-    """``(doc_id, source, lang, tokenizer_version, tokens)`` for each row of ``docs``, by the vocabulary in ``ranks_file``.
+    """``(doc_id, source, lang, tokenizer_version, tokens)`` for each row of ``docs``, by the vocabulary in ``ranks_file``."""
+    columns = [F.col("doc_id").cast("long"), *(F.col(c).cast("string") for c in ("source", "lang"))]
+    counted = tokens_for_text(docs.select(*columns, "text"), ranks_file)
+    return counted.select("doc_id", "source", "lang", F.lit(version).alias("tokenizer_version"), "tokens")
+
+
+def tokens_for_text(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """``docs`` with the number of ``tokens`` in place of its column ``text``, by the vocabulary in ``ranks_file``.
 
     Null and empty texts have no tokens.  A word and the white space before it are tokenized
     together, and each such unit once per task as long as it is remembered.
     """
     ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in Path(ranks_file).read_bytes().splitlines() if line)}
+    kept = [f for f in docs.schema if f.name != "text"]
     sent = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding(version, pat_str=PATTERN, mergeable_ranks=sent.value, special_tokens={})
+        encoding = tiktoken.Encoding("counted", pat_str=PATTERN, mergeable_ranks=sent.value, special_tokens={})
         sizes: dict[str, int] = {}
         for batch in batches:
             counts = []
-            for text in batch.column(3):
+            for text in batch.column(len(kept)):
                 units = _UNITS.findall(text.as_py() or "")
                 for unit in set(units).difference(sizes):
                     sizes[unit] = len(encoding.encode_ordinary(unit))
                 counts.append(sum(map(sizes.__getitem__, units)))
                 if len(sizes) > _KEPT:
                     sizes.clear()
-            yield pa.record_batch([*batch.columns[:3], pa.array([version] * len(counts)), pa.array(counts, pa.int64())], names=["doc_id", *KEYS, "tokens"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(counts, pa.int64())], names=[*(f.name for f in kept), "tokens"])
 
-    columns = [F.col("doc_id").cast("long"), *(F.col(c).cast("string") for c in ("source", "lang", "text"))]
-    return docs.select(*columns).mapInArrow(task, "doc_id long, source string, lang string, tokenizer_version string, tokens long")
+    rows = docs.select(*(f.name for f in kept), F.col("text").cast("string"))
+    return rows.mapInArrow(task, StructType([*kept, StructField("tokens", LongType())]))
 
 
 def inserted(counts: DataFrame) -> DataFrame:
