@@ -5,8 +5,8 @@ ones meet in one task, and each task sorts pointers to them by multikey three-wa
 pointers by their first word into smaller, equal and larger, and the equal ones again by the next word.  The equal part's
 size is the count of the words it has in common; a part that holds too few pointers is given up unsorted.
 
-Two steps keep the routed suffixes few.  Suffixes whose first two or three words cannot be frequent, as counters by hash
-tell, stay behind, and equal suffixes travel once, with their number.
+Two steps keep the routed suffixes few.  Words, and suffixes by their first two and three words, stay behind if counters by
+hash tell that they cannot be frequent, and equal suffixes of a task travel once, with their number.
 """
 
 from __future__ import annotations
@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from wayfare.llm.scratch import keep
 from wayfare.llm.words import mix, slices, span_hashes, text_buffer, words_of
 
-#: Most bits of a counter's number: 2**25 counters take 128 MB in a task.
-COUNTER_BITS = 25
+#: Most bits of a counter's number: 2**24 counters take 64 MB in a task.  Fuller counters let more suffixes travel and change no result.
+COUNTER_BITS = 24
+#: Suffixes that a task combines before it sends them.
+_HELD = 1 << 20
 _SEGMENT = 1 << 16
 #: Bytes of text that are handled at once.
-_SLICE = 1 << 23
+_SLICE = 1 << 22
 _RUN = np.uint64(0x9E3779B97F4A7C15)
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -68,13 +70,16 @@ def _texts(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]).cast(pa.string())
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``(lang, id, word, times)`` of every word, and the number of all words of a language under the id 0."""
+def word_counts(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``(lang, id, word, times)`` of every word that may be frequent, and the number of all words of a language under the id 0."""
+    sent = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, _, of, names, buffer, words in _words(batch):
                 found, first, times = np.unique(ids, return_index=True, return_counts=True)
+                some = may_be(sent.value, mix(found))
+                found, first, times = found[some], first[some], times[some]
                 all_words = np.bincount(of, minlength=len(names))
                 yield pa.record_batch([
                     pa.concat_arrays([names.take(pa.array(of[first])), names]).cast(pa.string()),
@@ -86,21 +91,27 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(task, "lang string, id long, word string, times long").groupBy("lang", "id", "word").agg(F.sum("times").alias("times"))
 
 
-def _starts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the two and of the three words from each word on, whatever piece they lie in."""
+def _starts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the one, two and three words from each word on, whatever piece they lie in."""
     after = np.append(ids[1:], np.zeros(2, np.uint64))
     pairs = mix(ids * _RUN + after[: len(ids)])
-    return pairs, mix(pairs * _RUN + after[1 : len(ids) + 1])
+    return mix(ids), pairs, mix(pairs * _RUN + after[1 : len(ids) + 1])
+
+
+def may_be(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the bits of ``frequent_starts`` let pass."""
+    slot = (hashes >> np.uint64(65 - int(len(frequent) * 8).bit_length())).astype(np.int64)
+    return frequent[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 == 1
 
 
 def frequent_starts(texts: DataFrame, bits: int, least: int) -> np.ndarray:
-    """One bit for each of ``2**bits`` hashes of two and three words: set where they may occur ``least`` times or more."""
+    """One bit for each of ``2**bits`` hashes of one to three words: set where they may occur ``least`` times or more."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.int32)
         for batch in batches:
             for ids, left, *_ in _words(batch):
-                for size, hashes in zip((2, 3), _starts(ids)):
+                for size, hashes in enumerate(_starts(ids), 1):
                     np.add.at(counts, (hashes[left >= size] >> np.uint64(64 - bits)).astype(np.int64), 1)
                 np.minimum(counts, least, out=counts)  # a count that is reached needs no more
         segments = range(0, len(counts), _SEGMENT)
@@ -127,30 +138,47 @@ def suffixes(texts: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
     Each also comes cut to two words, as the whole count of that pair: suffixes are routed by three words, which
     spreads a common pair over many tasks.
     """
-    sent, shift = texts.sparkSession.sparkContext.broadcast(frequent), np.uint64(64 - int(len(frequent) * 8).bit_length() + 1)
+    sent = texts.sparkSession.sparkContext.broadcast(frequent)
     names = [f"w{i}" for i in range(longest)]
 
-    def may_be(hashes: np.ndarray) -> np.ndarray:
-        slot = (hashes >> shift).astype(np.int64)
-        return sent.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 == 1
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
             for ids, left, *_ in _words(batch):
-                pairs, triples = _starts(ids)
-                pair = np.flatnonzero((left >= 2) & may_be(pairs))
-                more = pair[(left[pair] >= 3) & may_be(triples[pair])] if longest > 2 else pair[:0]
+                _, pairs, triples = _starts(ids)
+                pair = np.flatnonzero((left >= 2) & may_be(sent.value, pairs))
+                more = pair[(left[pair] >= 3) & may_be(sent.value, triples[pair])] if longest > 2 else pair[:0]
                 for at, length in ((pair, 2), (more, longest)):
-                    columns = [np.where(left[at] > i, ids[np.minimum(at + i, len(ids) - 1)], np.uint64(0)) if i < length else np.zeros(len(at), np.uint64) for i in range(longest)]
-                    key = np.zeros(len(at), np.uint64)
-                    for column in columns[:length]:
-                        key = mix(key * _RUN + column)
-                    _, first, times = np.unique(key, return_index=True, return_counts=True)
-                    yield pa.record_batch([*(pa.array(c[first].view(np.int64)) for c in columns), pa.array(times)], names=[*names, "times"])
+                    words, key = np.zeros((longest, len(at)), np.uint64), np.zeros(len(at), np.uint64)
+                    for i in range(length):
+                        words[i] = np.where(left[at] > i, ids[np.minimum(at + i, len(ids) - 1)], np.uint64(0))
+                        key = mix(key * _RUN + words[i])
+                    yield _combined([(key, words, np.ones(len(at), np.int64))])
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for part in _and_last(found(batches)):
+            held += [part] if part else []
+            if part is None or sum(len(times) for *_, times in held) > _HELD:
+                held = [_combined(held)] if held else []
+            if held and (part is None or len(held[0][2]) > _HELD // 2):
+                _, words, times = held.pop()
+                yield pa.record_batch([*(pa.array(w.view(np.int64)) for w in words), pa.array(times)], names=[*names, "times"])
 
     return texts.mapInArrow(task, ", ".join(f"{name} long" for name in (*names, "times")))
 
 
+def _and_last(parts: Iterator) -> Iterator:
+    yield from parts
+    yield None
+
+
+def _combined(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, words and times of suffixes, each once."""
+    key, words, times = (np.concatenate(x, axis=-1) for x in zip(*parts))
+    key, first, of = np.unique(key, return_index=True, return_inverse=True)
+    return key, words[:, first], np.bincount(of, times, minlength=len(key)).astype(np.int64)
+
+
 def sort_pointers(words: list[np.ndarray], times: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """Multikey three-way quicksort: ``(pointer, length, count)`` of every phrase that occurs ``least`` times or more.
 
@@ -210,9 +238,10 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, inside: in
     an empty table gives an empty result.  Words are told apart by 64-bit hashes.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    words = keep(word_counts(texts).where((F.col("id") == 0) | (F.col("times") >= least)), "words")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    frequent = frequent_starts(texts, min(COUNTER_BITS, max(16, (size // 32).bit_length())), least)
+    words = keep(word_counts(texts, frequent).where((F.col("id") == 0) | (F.col("times") >= least)), "words")
     n = words.where("id = 0").agg(F.sum("times")).first()[0] or 0
-    frequent = frequent_starts(texts, min(COUNTER_BITS, max(16, (n // 8).bit_length())), least)
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n >> 21)  # a task holds its suffixes in memory
     routed = suffixes(texts, frequent, longest).repartition(tasks, *[f"w{i}" for i in range(min(3, longest))])
     single = words.where("id <> 0").select(F.array("id").alias("words"), F.col("times").alias("a"))
