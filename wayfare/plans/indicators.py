@@ -1,4 +1,4 @@
-"""Indicators over the published surveys: shares for a chosen study area, their sampling error, and home-based tours."""
+"""Indicators over the published surveys: shares for a chosen study area, their sampling error, repaired distances, and home-based tours."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions import codes
+from wayfare.operators.medians import exact_medians
 from wayfare.plans import survey_2010 as s10
 from wayfare.plans import survey_2018 as s18
 
@@ -95,3 +96,42 @@ def home_based_tours(trips: DataFrame) -> DataFrame:
 def home_based_tours_2010(spark: SparkSession, folder: str) -> DataFrame:
     """Tours of the cleaned older edition, the unit that travel demand models work with."""
     return home_based_tours(s10.clean_stage(spark, folder).trips)
+
+
+#: Longest straight-line distance, in metres, that a trip inside the region can have.
+MOST_METRES = 200_000
+
+
+def repair_distances(trips: DataFrame) -> DataFrame:
+    """``trips`` with a distance where it is missing or impossible, and ``distance_source``.
+
+    The median of usable distances replaces it: of trips between the same departments by the same
+    mode, else of those between the departments, else of all trips.
+    """
+    distance = F.col("euclidean_distance")
+    usable = F.coalesce((distance > 0) & (distance <= MOST_METRES), F.lit(False))  # NaN is above all numbers
+    ends = ["origin_departement_id", "destination_departement_id"]
+    levels = {"mode": [*ends, "mode_7"], "departments": ends, "all": []}
+    keys = levels["mode"]
+    every = F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), *[(F.col(k) if k in held else F.lit(None).cast("string")).alias(k) for k in keys]) for level, held in levels.items()
+    ])).alias("g")
+    values = trips.where(usable).groupBy(*keys, "euclidean_distance").agg(F.count("*").alias("times"))
+    medians = exact_medians(values.select(every, "euclidean_distance", "times").select("g.*", "euclidean_distance", "times"), ["level", *keys], "euclidean_distance", times="times")
+    out = trips.alias("t")
+    for level, held in levels.items():
+        found = medians.where(F.col("level") == level).select(*[F.col(k).alias(f"_{level}_{k}") for k in held], F.col("median").alias(f"_{level}"))
+        same = [F.col(f"t.{k}").eqNullSafe(F.col(f"_{level}_{k}")) for k in held] or F.lit(True)
+        out = out.join(F.broadcast(found), same, "left")  # departments and modes are few
+    source = F.when(usable, "reported")
+    for level in levels:
+        source = source.when(F.col(f"_{level}").isNotNull(), level)
+    repaired = F.when(usable, distance).otherwise(F.coalesce(*[f"_{level}" for level in levels]))
+    return out.select(*[repaired.alias(c) if c == "euclidean_distance" else F.col(f"t.{c}") for c in trips.columns], source.otherwise("none").alias("distance_source"))
+
+
+def repair_distances_2018(
+    spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
+    """The recent edition's filtered trips, all with a usable distance."""
+    return repair_distances(s18.filter_stage(spark, folder, regions=regions, departments=departments).trips)
