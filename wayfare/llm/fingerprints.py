@@ -17,11 +17,9 @@ from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wayfare.llm.words import mix, slices, span_hashes, words_of
 
@@ -64,6 +62,11 @@ def fingerprints_of(buffer: np.ndarray, offsets: np.ndarray) -> list[str]:
     return [f"{int(root):016x}{written[a:b].tobytes().decode()}" for root, a, b in zip(roots, at[:-1], at[1:])]
 
 
+def fingerprints(texts: pa.Array) -> list[str]:
+    """The fingerprint of each text of a string column; null counts as an empty text."""
+    return [x for *_, buffer, offsets in slices(texts) for x in fingerprints_of(buffer, offsets)]
+
+
 def likeness(left: str, right: str) -> float:
     """The share of pieces that two fingerprints have in common, from 0 to 1; 1 for equal roots."""
     if left[:16] == right[:16]:
@@ -94,21 +97,15 @@ def changed_paragraphs(old: str, new: str) -> list[tuple[int, int, int, int]]:
 def with_fingerprints(docs: DataFrame, columns: dict[str, str], drop: Sequence[str] = ()) -> DataFrame:
     """Add the fingerprint of each text column that ``columns`` maps to a new name.
 
-    Equal texts have equal fingerprints; null counts as an empty text.  Columns in ``drop`` are
-    left out of the result.  Rows are independent, so any number of repeated rows is fine.
+    Equal texts have equal fingerprints; null counts as an empty text.  A column that has a new name already is
+    replaced; columns in ``drop`` are left out of the result.  Rows are independent, so any number of repeated rows is fine.
     """
-    kept = [f for f in docs.schema if f.name not in drop]
+    kept = [f for f in docs.schema if f.name not in drop and f.name not in columns.values()]
     places = {name: docs.columns.index(text) for text, name in columns.items()}
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [pa.array([x for *_, buffer, offsets in slices(batch.column(i)) for x in fingerprints_of(buffer, offsets)], pa.string()) for i in places.values()]
+            found = [pa.array(fingerprints(batch.column(i)), pa.string()) for i in places.values()]
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + found, names=[f.name for f in kept] + list(places))
 
     return docs.mapInArrow(task, StructType(kept + [StructField(name, StringType()) for name in places]))
-
-
-@F.pandas_udf(DoubleType())
-def likeness_column(left: pd.Series, right: pd.Series) -> pd.Series:
-    """``likeness`` of two columns of fingerprints; null where either is null."""
-    return left.combine(right, lambda a, b: None if a is None or b is None else likeness(a, b)).astype("float64")
