@@ -43,7 +43,7 @@ SLOTS = 1 << 24
 
 _PARTS = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("n", pa.int32()), ("set_id", pa.int64()), ("counts", pa.binary())])
 _LISTS = pa.schema([("run", pa.int64()), ("set_id", pa.int64()), ("size_at", pa.int64())])
-_SIGNED = _LISTS.append(pa.field("signature", pa.int64()))
+_SIGNED = _LISTS.append(pa.field("low_signature", pa.int64())).append(pa.field("high_signature", pa.int64()))
 _SETS = pa.schema([("set_id", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int32()), ("elements", pa.binary())])
 _MEETINGS = pa.schema([("unit", pa.int64()), ("set_id", pa.int64()), ("shared", pa.int32())])
 
@@ -94,13 +94,15 @@ def set_ids(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def signatures(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each set, 64 bits that say whether an odd number of its elements fall on them.
+    """For each set, 128 bits (two rows of 64) that say whether an odd number of its elements fall on them.
 
     Two sets differ in at least as many elements as their signatures differ in bits.
     """
-    odd = np.zeros(len(elements) + 1, np.uint64)
-    np.bitwise_xor.accumulate(np.uint64(1) << (elements & np.uint64(63)), out=odd[1:])
-    return (odd[first[1:]] ^ odd[first[:-1]]).view(np.int64)
+    odd = np.zeros((2, len(elements) + 1), np.uint64)
+    bit, half = np.uint64(1) << (elements & np.uint64(63)), elements & np.uint64(64)
+    for i in range(2):
+        np.bitwise_xor.accumulate(np.where(half == 64 * i, bit, np.uint64(0)), out=odd[i, 1:])
+    return (odd[:, first[1:]] ^ odd[:, first[:-1]]).view(np.int64)
 
 
 def describe(docs: DataFrame, rule: Rule) -> tuple[DataFrame, np.ndarray]:
@@ -179,7 +181,7 @@ def prefix_lists(docs: DataFrame, rule: Rule, counters: np.ndarray, small: int =
                 new = np.fromiter((not (i in seen or seen.add(i)) for i in ids.tolist()), np.bool_, len(ids)) & (n > 0)
                 if len(seen) > 1 << 18:
                     seen.clear()
-                signature = signatures(elements, first)[new] if rule.signed else None
+                signature = signatures(elements, first)[:, new] if rule.signed else None
                 ids, n, low = ids[new], n[new], first[:-1][new]
                 start = n - rule.least_shared(n) + 1
                 single = np.where(n * 100 // rule.percent > small, np.minimum(start + rule.meet - 1, n), 0)
@@ -196,7 +198,7 @@ def prefix_lists(docs: DataFrame, rule: Rule, counters: np.ndarray, small: int =
                 owner = np.concatenate(owners)
                 columns = [np.concatenate(runs).view(np.int64), ids[owner], n[owner] << 32 | np.concatenate(ats)]
                 if rule.signed:
-                    columns.append(signature[owner])
+                    columns.extend(signature[:, owner])
                 yield pa.record_batch([pa.array(c) for c in columns], schema=schema)
 
     return docs.select(F.col("text").cast("string")).mapInArrow(task, _ddl(schema))
@@ -233,7 +235,7 @@ def meetings(lists: DataFrame, rule: Rule) -> DataFrame:
             big = sizes[group] > most_held
             units, members, shared = [heads[group[big]]], [rows[1][big]], [np.full(np.count_nonzero(big), 2)]
             run, ids, n, at, group = rows[0][~big], rows[1][~big], rows[2][~big] >> 32, rows[2][~big] & 0xFFFFFFFF, group[~big]
-            signature = rows[3][~big].view(np.uint64) if rule.signed else None
+            signature = rows[3:, ~big].view(np.uint64) if rule.signed else None
             whole, partnered = sizes[group] > LIST, np.zeros(len(run), np.bool_)
             for d in range(1, most_held):
                 a = np.flatnonzero(run[d:] == run[:-d])
@@ -243,7 +245,7 @@ def meetings(lists: DataFrame, rule: Rule) -> DataFrame:
                 most = np.minimum(at[a], at[b]) + np.minimum(n[a] - at[a], n[b] - at[b])
                 most = np.where(at[a] == _PAIR, np.minimum(n[a], n[b]), most)
                 if rule.signed:
-                    most = np.minimum(most, (n[a] + n[b] - np.bitwise_count(signature[a] ^ signature[b])) // 2)
+                    most = np.minimum(most, (n[a] + n[b] - np.bitwise_count(signature[:, a] ^ signature[:, b]).sum(axis=0, dtype=np.int64)) // 2)
                 near = rule.links(most, n[a], n[b])
                 a, b = a[near], b[near]
                 partnered[a[whole[a]]] = partnered[b[whole[a]]] = True
