@@ -18,6 +18,7 @@ from wayfare.llm.scratch import new_folder
 from wayfare.llm.token_counts import PATTERN, TokenTotals, count_tokens, deleted, inserted, revised
 from wayfare.llm.warc import read_records, write_archives
 from wayfare.llm.words import text_buffer
+from wayfare.sources import filesystem
 
 TEXTS = ["Plain words here.", "  two  spaces ", "tab\tand\nline\r\n", "▁ taken, 漢字 🙂 é\x00", "a  b  c", "x" * 20_000, "", None, "it's 3 o'clock!!", "Plain words here."]
 
@@ -95,6 +96,9 @@ def test_batches_count_once(spark):
     assert totals.commit("second", revised(first.where("doc_id = 1"), counts((1, "a", "en", "v2", 12))))
     assert totals.commit("third", deleted(first.where("doc_id = 3")))
     assert not totals.commit("second", inserted(first)) and totals.commit("nothing", inserted(first.limit(0)))
+    # A writer that stopped has left a draft, and one that was slower finds its number taken.
+    filesystem.write_text(spark, f"{totals.folder}/versions/{9:012d}.json.stopped", "")
+    assert not totals._create(totals._versions()[-1], "late") and totals.commit("fourth", inserted(first.limit(0)))
     assert sorted(tuple(r) for r in totals.totals().collect()) == [("a", "en", "v1", 1, 5), ("a", "en", "v2", 1, 12)]
 
 

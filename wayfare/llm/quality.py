@@ -134,7 +134,8 @@ def fit_quality(docs: DataFrame, most: int = 20_000, steps: int = 300) -> np.nda
                 yield pa.record_batch([pa.array(good[votes_of(shares)]), *lists], names=["good", "feature", "times"])
 
     rate = min(1.0, 1.2 * most / max(1, texts.count()))
-    picked = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(rate * (1 << 30))).limit(most)
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    picked = texts.where(place < int(rate * (1 << 30))).orderBy(place, F.xxhash64("text")).limit(most)  # the same texts in every run
     rows = picked.mapInArrow(shapes, "good double, feature array<long>, times array<long>").toPandas()  # of the bounded sample
     y, sizes = rows["good"].to_numpy(float), np.array([len(x) for x in rows["feature"]], int)
     owner, feature = np.repeat(np.arange(len(rows)), sizes), np.concatenate([np.empty(0, int), *rows["feature"]]).astype(int)

@@ -211,8 +211,8 @@ def meetings(lists: DataFrame, rule: Rule) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.empty((width, 0), np.int64)
         long: tuple[int, int] | None = None  # the run and first set of a long list that goes on
-        for batch in _and_last(batches):
-            rows = rest if batch is None else np.concatenate((rest, np.stack([c.to_numpy() for c in batch.columns])), axis=1)
+        for batch in _and_last(_larger(batches)):
+            rows = rest if batch is None else np.concatenate((rest, batch), axis=1)
             if not rows.shape[1]:
                 continue
             new = np.ones(rows.shape[1], np.bool_)
@@ -237,11 +237,13 @@ def meetings(lists: DataFrame, rule: Rule) -> DataFrame:
             run, ids, n, at, group = rows[0][~big], rows[1][~big], rows[2][~big] >> 32, rows[2][~big] & 0xFFFFFFFF, group[~big]
             signature = rows[3:, ~big].view(np.uint64) if rule.signed else None
             whole, partnered = sizes[group] > LIST, np.zeros(len(run), np.bool_)
+            going = np.arange(len(run))  # rows whose list has a row d places on
             for d in range(1, most_held):
-                a = np.flatnonzero(run[d:] == run[:-d])
-                if not len(a):
+                going = going[: np.searchsorted(going, len(run) - d)]
+                going = going[run[going + d] == run[going]]
+                if not len(going):
                     break
-                b = a + d
+                a, b = going, going + d
                 most = np.minimum(at[a], at[b]) + np.minimum(n[a] - at[a], n[b] - at[b])
                 most = np.where(at[a] == _PAIR, np.minimum(n[a], n[b]), most)
                 if rule.signed:
@@ -268,6 +270,18 @@ def meetings(lists: DataFrame, rule: Rule) -> DataFrame:
     return found.unionByName(found.select("unit", F.col("unit").alias("set_id"))).distinct()
 
 
+def _larger(batches: Iterator[pa.RecordBatch], rows: int = 1 << 17) -> Iterator[np.ndarray]:
+    """The columns of batches of whole numbers as matrices of about ``rows`` columns, so that a long list costs fewer steps."""
+    held, size = [], 0
+    for batch in _and_last(batches):
+        if batch is not None:
+            held.append(np.stack([c.to_numpy() for c in batch.columns]))
+            size += batch.num_rows
+        if held and (batch is None or size >= rows):
+            yield np.concatenate(held, axis=1)
+            held, size = [], 0
+
+
 def _and_last(batches: Iterator) -> Iterator:
     yield from batches
     yield None

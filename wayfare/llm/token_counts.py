@@ -118,16 +118,20 @@ class TokenTotals:
                 return True
 
     def _create(self, path: str, text: str) -> bool:
-        """Create a file unless there is one."""
-        jvm = self.spark.sparkContext._jvm
-        where = jvm.org.apache.hadoop.fs.Path(path)
-        system = where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        """Create a whole file unless there is one.
+
+        It is written under another name first, so a writer that stops leaves nothing that counts as a version.
+        """
+        sc = self.spark.sparkContext
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        draft, where = hadoop.Path(f"{path}.{uuid.uuid4().hex}"), hadoop.Path(path)
+        filesystem.write_text(self.spark, draft.toString(), text)
+        files = hadoop.FileContext.getFileContext(where.toUri(), sc._jsc.hadoopConfiguration())
         try:
-            out = system.create(where, False)
+            files.rename(draft, where, sc._gateway.new_array(sc._jvm.org.apache.hadoop.fs.Options.Rename, 0))
         except Exception:
-            if system.exists(where):
+            if filesystem.exists(self.spark, path):
+                files.delete(draft, False)
                 return False
             raise
-        out.write(bytearray(text.encode()))
-        out.close()
         return True
