@@ -5,8 +5,8 @@ ones meet in one task, and each task sorts pointers to them by multikey three-wa
 pointers by their first word into smaller, equal and larger, and the equal ones again by the next word.  The equal part's
 size is the count of the words it has in common; a part that holds too few pointers is given up unsorted.
 
-Two steps keep the routed suffixes few.  Words, and suffixes by their first two and three words, stay behind if counters by
-hash tell that they cannot be frequent, and equal suffixes of a task travel once, with their number.
+Two steps keep the routed suffixes few.  Counters by hash tell which words, and which starts of suffixes, cannot be frequent;
+they stay behind.  Equal suffixes of a task travel once, with their number.
 """
 
 from __future__ import annotations
@@ -91,11 +91,14 @@ def word_counts(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     return texts.mapInArrow(task, "lang string, id long, word string, times long").groupBy("lang", "id", "word").agg(F.sum("times").alias("times"))
 
 
-def _starts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the one, two and three words from each word on, whatever piece they lie in."""
-    after = np.append(ids[1:], np.zeros(2, np.uint64))
-    pairs = mix(ids * _RUN + after[: len(ids)])
-    return mix(ids), pairs, mix(pairs * _RUN + after[1 : len(ids) + 1])
+def _starts(ids: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """Hashes of the one, two... and ``longest`` words from each word on, whatever piece they lie in."""
+    hashes = mix(ids)
+    yield hashes
+    for size in range(2, longest + 1):
+        after = np.append(ids[size - 1 :], np.zeros(min(size - 1, len(ids)), np.uint64))
+        hashes = mix(hashes * _RUN + after)
+        yield hashes
 
 
 def may_be(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -104,14 +107,14 @@ def may_be(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return frequent[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 == 1
 
 
-def frequent_starts(texts: DataFrame, bits: int, least: int) -> np.ndarray:
-    """One bit for each of ``2**bits`` hashes of one to three words: set where they may occur ``least`` times or more."""
+def frequent_starts(texts: DataFrame, longest: int, bits: int, least: int) -> np.ndarray:
+    """One bit for each of ``2**bits`` hashes of one to ``longest`` words: set where they may occur ``least`` times or more."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.int32)
         for batch in batches:
             for ids, left, *_ in _words(batch):
-                for size, hashes in enumerate(_starts(ids), 1):
+                for size, hashes in enumerate(_starts(ids, longest), 1):
                     np.add.at(counts, (hashes[left >= size] >> np.uint64(64 - bits)).astype(np.int64), 1)
                 np.minimum(counts, least, out=counts)  # a count that is reached needs no more
         segments = range(0, len(counts), _SEGMENT)
@@ -135,7 +138,7 @@ def frequent_starts(texts: DataFrame, bits: int, least: int) -> np.ndarray:
 def suffixes(texts: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
     """Suffixes that may start with a frequent phrase: word ids ``w0``, ``w1``... (0 after the end) and ``times``.
 
-    Each also comes cut to two words, as the whole count of that pair: suffixes are routed by three words, which
+    A suffix ends where no frequent phrase from its start can go on.  Each also comes cut to two words, as the whole count of that pair: suffixes are routed by three words, which
     spreads a common pair over many tasks.
     """
     sent = texts.sparkSession.sparkContext.broadcast(frequent)
@@ -144,13 +147,17 @@ def suffixes(texts: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
             for ids, left, *_ in _words(batch):
-                _, pairs, triples = _starts(ids)
-                pair = np.flatnonzero((left >= 2) & may_be(sent.value, pairs))
-                more = pair[(left[pair] >= 3) & may_be(sent.value, triples[pair])] if longest > 2 else pair[:0]
-                for at, length in ((pair, 2), (more, longest)):
+                _, pairs, *longer = _starts(ids, longest)
+                at = np.flatnonzero((left >= 2) & may_be(sent.value, pairs))
+                reach = np.full(len(at), 2)
+                for size, hashes in enumerate(longer, 3):
+                    going = np.flatnonzero((reach == size - 1) & (left[at] >= size))
+                    reach[going[may_be(sent.value, hashes[at[going]])]] = size
+                further = reach > 2
+                for at, reach in ((at, np.full(len(at), 2)), (at[further], reach[further])):
                     words, key = np.zeros((longest, len(at)), np.uint64), np.zeros(len(at), np.uint64)
-                    for i in range(length):
-                        words[i] = np.where(left[at] > i, ids[np.minimum(at + i, len(ids) - 1)], np.uint64(0))
+                    for i in range(longest):
+                        words[i] = np.where(reach > i, ids[np.minimum(at + i, len(ids) - 1)], np.uint64(0))
                         key = mix(key * _RUN + words[i])
                     yield _combined([(key, words, np.ones(len(at), np.int64))])
 
@@ -239,7 +246,7 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, inside: in
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    frequent = frequent_starts(texts, min(COUNTER_BITS, max(16, (size // 32).bit_length())), least)
+    frequent = frequent_starts(texts, longest, min(COUNTER_BITS, max(16, (size // 32).bit_length())), least)
     words = keep(word_counts(texts, frequent).where((F.col("id") == 0) | (F.col("times") >= least)), "words")
     n = words.where("id = 0").agg(F.sum("times")).first()[0] or 0
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n >> 21)  # a task holds its suffixes in memory
