@@ -14,6 +14,8 @@ aggregate over the classified trips.
 
 from __future__ import annotations
 
+import hashlib
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,8 @@ from wayfare.plans.stages import StageStore, input_identity
 from wayfare.sources import tables
 from wayfare.sources.manifest import require_inputs
 
+logger = logging.getLogger(__name__)
+
 PERSON_KEYS = ["egt_household_id", "egt_person_id"]
 TRIP_KEYS = ["person_id", "egt_trip_id"]
 
@@ -297,8 +301,9 @@ def area_of(
 # ------------------------------------------------------------------ queries
 
 def zone_selection(spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()) -> DataFrame:
-    """Zones of the requested regions and departments (the study area of the survey jobs)."""
-    require_inputs(spark, [tables.table_path(folder, tables.ZONE_REGISTRY)])
+    """Zones of the requested regions and departments (the study area of the survey jobs); the registry's size is logged."""
+    for path, size in require_inputs(spark, [tables.table_path(folder, tables.ZONE_REGISTRY)]).items():
+        logger.info("zone registry %s: %d bytes", path, size)
     return zones_of(spark, folder, regions, departments)
 
 
@@ -497,18 +502,27 @@ def legs_with_trips(survey: Survey) -> DataFrame:
     return legs.join(trips, LEG_TRIP_JOIN_KEYS, "left").select(*legs.columns, *EXPORT_TRIP_COLUMNS)
 
 
-def legs_with_trips_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def survey_name(spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()) -> str:
+    """A name for one delivery of the survey and one study area, so that their exports do not replace each other."""
+    files = input_identity(spark, [tables.table_path(folder, n) for n in (tables.TRIPS_2018, tables.LEGS_2018)])
+    area = area_of(spark, folder, regions, departments)
+    return hashlib.sha256(repr((files, area)).encode()).hexdigest()[:20]
+
+
+def legs_with_trips_export(
+    spark: SparkSession, folder: str, output: str | None = None, regions=(codes.SURVEY_REGION,), departments=()
+) -> DataFrame:
     """Filtered legs with their trip's attributes, written as semicolon CSV with a header.
 
-    ``output`` defaults to ``exports/legs_with_trips`` under the stage folder;
-    with no folder at all the table is only returned.
+    ``output`` defaults to ``exports/legs_with_trips/<survey and study area>`` under
+    the stage folder; with no folder at all the table is only returned.
     """
     from wayfare.sources.export import export_table
 
     store = StageStore.for_session(spark)
-    table = legs_with_trips(filter_stage(spark, folder, store=store))
+    table = legs_with_trips(filter_stage(spark, folder, regions, departments, store))
     if output is None and store.root is not None:
-        output = f"{store.root}/exports/legs_with_trips"
+        output = f"{store.root}/exports/legs_with_trips/{survey_name(spark, folder, regions, departments)}"
     if output:
         export_table(table, output)
     return table

@@ -12,12 +12,15 @@ Every row therefore lands exactly once, whatever the number of runs.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 _PART = "cutoff_part"
 
 
@@ -50,31 +53,48 @@ def ingest_run(spark: SparkSession, source: DataFrame, landing: str, cutoff: int
 
 
 def arrival_cutoffs(source: DataFrame, runs: int) -> list[int]:
-    """``runs`` increasing cut-offs (epoch microseconds) at arrival quantiles; the last covers every row."""
+    """``runs`` increasing cut-offs (epoch microseconds) at arrival quantiles; the last covers every row, and no rows need none."""
     micros = source.select(F.unix_micros("collected_at").alias("u"))
     qs = micros.approxQuantile("u", [i / runs for i in range(1, runs)], 0.001) if runs > 1 else []
     top = micros.agg(F.max("u")).first()[0]
+    if top is None:
+        return []
     return sorted({int(q) for q in qs if q < top}) + [int(top)]
 
 
-def incremental_survey_ingest(spark: SparkSession, folder: str, runs: int = 6) -> DataFrame:
+def missed_rows(source: DataFrame, landed: DataFrame, cutoff: int) -> int:
+    """How many rows of ``source`` up to ``cutoff`` never landed: those added later with an earlier arrival time."""
+    return source.where(F.col("collected_at") <= F.timestamp_micros(F.lit(cutoff))).count() - landed.count()
+
+
+def incremental_survey_ingest(spark: SparkSession, folder: str, runs: int = 6, delivery: str | None = None) -> DataFrame:
     """Land the recent edition's trips and legs in ``runs`` arrival cut-offs; return the trip landing table.
 
-    Landing tables live under the session's shared checkpoint folder, in a
-    sub-folder named after the source folder, so a rerun resumes after the stored
-    cut-off, lands what has arrived since, and lands nothing twice.
+    Landing tables live under the session's shared checkpoint folder.  ``delivery`` names the tables' sub-folder: runs
+    with one name resume after the stored cut-off, land what has arrived since, and land nothing twice.  A warning
+    tells how many rows were added with an earlier arrival time, as these do not land.  By default the
+    files themselves name it, so that changed tables land anew and in full.
     """
-    from wayfare.plans.stages import StageStore
+    from wayfare.plans.stages import StageStore, input_identity
     from wayfare.sources import tables
 
     store = StageStore.for_session(spark)
     if store.root is None:
         raise ValueError("incremental ingest needs a shared folder: set spark.checkpoint.dir")
-    base = f"{store.root}/ingest-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:20]}"
-    trips = tables.trips_2018(spark, folder)
-    legs = tables.legs_2018(spark, folder)
-    cutoffs = arrival_cutoffs(trips.select("collected_at").unionByName(legs.select("collected_at")), runs)
+    sources = {"trips": tables.trips_2018(spark, folder), "legs": tables.legs_2018(spark, folder)}
+    files = input_identity(spark, [tables.table_path(folder, n) for n in (tables.TRIPS_2018, tables.LEGS_2018)])
+    base = f"{store.root}/ingest-{hashlib.sha256((delivery or repr(files)).encode()).hexdigest()[:20]}"
+    cutoffs = arrival_cutoffs(sources["trips"].select("collected_at").unionByName(sources["legs"].select("collected_at")), runs)
     for c in cutoffs:
-        ingest_run(spark, trips, f"{base}/trips", c)
-        ingest_run(spark, legs, f"{base}/legs", c)
-    return spark.read.parquet(f"{base}/trips").drop(_PART)
+        for name, source in sources.items():
+            ingest_run(spark, source, f"{base}/{name}", c)
+
+    def landed(name: str) -> DataFrame:
+        if not any(path.endswith(".parquet") for path, _, _ in filesystem.list_files(spark, f"{base}/{name}")):
+            return sources[name].limit(0).withColumn("ingest_cutoff", F.lit(None).cast("timestamp"))
+        return spark.read.parquet(f"{base}/{name}").drop(_PART)
+
+    for name, source in sources.items() if delivery and cutoffs else ():
+        if missed := missed_rows(source, landed(name), cutoffs[-1]):
+            logger.warning("%d rows of %s arrived before a cut-off that had landed, and are left out", missed, name)
+    return landed("trips")
