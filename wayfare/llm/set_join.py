@@ -30,8 +30,8 @@ from wayfare.llm.scratch import keep
 from wayfare.llm.words import ELEMENT_BITS, mix, sets_of, shingles_of, slices, words_of
 
 _SEGMENT = 1 << 14
-#: Marks the list of a pair of runs, where others have a run's place in the set.
-_PAIR = 1 << 30
+#: Marks the list of a pair of runs, where others have a run's place in the set (a huge set can have that place too, which costs a comparison at most).
+_PAIR = 0xFFFF
 #: Longest list whose pairs are listed.
 LIST = 32
 #: Longest list of which signatures pick out the members that may have a partner.
@@ -158,6 +158,16 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
 
 
+def size_and_place(n: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Both in one number that sorts by size first.  Sets below 65,536 elements need only its lower half, as shuffled rows compress by zero bytes."""
+    return np.where(n < 1 << 16, n << 16 | at, n << 32 | at)
+
+
+def from_size_and_place(both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bits = np.where(both < 1 << 32, 16, 32)
+    return both >> bits, both & (1 << bits) - 1
+
+
 def prefix_lists(docs: DataFrame, rule: Rule, counters: np.ndarray, small: int = 0) -> DataFrame:
     """One row for each set and each run (or pair of runs) under which partners have to meet.
 
@@ -196,7 +206,9 @@ def prefix_lists(docs: DataFrame, rule: Rule, counters: np.ndarray, small: int =
                         owners.append(have)
                         ats.append(np.full(len(have), _PAIR))
                 owner = np.concatenate(owners)
-                columns = [np.concatenate(runs).view(np.int64), ids[owner], n[owner] << 32 | np.concatenate(ats)]
+                # The 48 bits of an element say it all; a collision of pairs costs a comparison, no link.
+                run = np.concatenate(runs) << np.uint64(64 - ELEMENT_BITS)
+                columns = [run.view(np.int64), ids[owner], size_and_place(n[owner], np.concatenate(ats))]
                 if rule.signed:
                     columns.extend(signature[:, owner])
                 yield pa.record_batch([pa.array(c) for c in columns], schema=schema)
@@ -234,7 +246,8 @@ def meetings(lists: DataFrame, rule: Rule) -> DataFrame:
             group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, rows.shape[1])))
             big = sizes[group] > most_held
             units, members, shared = [heads[group[big]]], [rows[1][big]], [np.full(np.count_nonzero(big), 2)]
-            run, ids, n, at, group = rows[0][~big], rows[1][~big], rows[2][~big] >> 32, rows[2][~big] & 0xFFFFFFFF, group[~big]
+            run, ids, group = rows[0][~big], rows[1][~big], group[~big]
+            n, at = from_size_and_place(rows[2][~big])
             signature = rows[3:, ~big].view(np.uint64) if rule.signed else None
             whole, partnered = sizes[group] > LIST, np.zeros(len(run), np.bool_)
             going = np.arange(len(run))  # rows whose list has a row d places on
