@@ -166,6 +166,19 @@ def chain_flags_and_purposes(
     return out.drop(_C, "_first_order", "_last_order", "_next_dep", "_prev_following")
 
 
+def trip_numbers(
+    trips: DataFrame, person: str = "person_id", order: str = "trip_id", number: str = "trip_number",
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """``number``: each trip's position along its chain, from 1."""
+    chunked = _with_chunk(trips, order, chunk_rows)
+    counts = chunked.groupBy(person, _C).agg(F.count(F.lit(1)).alias("_trips"))
+    _, before, _ = _carry(counts, person)
+    earlier = counts.select(person, _C, F.coalesce(F.sum("_trips").over(before), F.lit(0)).alias("_earlier"))
+    here = F.row_number().over(Window.partitionBy(person, _C).orderBy(order))
+    return chunked.join(earlier, [person, _C]).withColumn(number, (here + F.col("_earlier")).cast("int")).drop(_C, "_earlier")
+
+
 def chain_flags(trips: DataFrame, **kwargs) -> DataFrame:
     """First/last flags, trip duration and activity duration (to the next departure)."""
     return chain_flags_and_purposes(trips, **kwargs)
