@@ -311,8 +311,20 @@ def slots_of(places: DataFrame) -> np.ndarray:
     return out
 
 
+def to_bytes(elements: np.ndarray) -> bytes:
+    """Elements without the bytes that are always zero."""
+    return elements.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : ELEMENT_BITS // 8].tobytes()
+
+
+def from_bytes(held: pa.Buffer) -> np.ndarray:
+    narrow = np.frombuffer(held, np.uint8).reshape(-1, ELEMENT_BITS // 8)
+    wide = np.zeros((len(narrow), 8), np.uint8)
+    wide[:, : narrow.shape[1]] = narrow
+    return wide.view("<u8").ravel()
+
+
 def sets_at(docs: DataFrame, places: DataFrame, rule: Rule) -> DataFrame:
-    """The sets that stand at ``places`` (``set_id``, ``doc_id``, ``part``), as sorted 8-byte elements.
+    """The sets that stand at ``places`` (``set_id``, ``doc_id``, ``part``), as sorted elements of 6 bytes (see ``to_bytes``).
 
     Texts are not shuffled: each task picks out its sets by a bit table of fixed size.  A
     few sets of other places come along, the more the fuller the table is; joins on the place drop them.
@@ -328,7 +340,7 @@ def sets_at(docs: DataFrame, places: DataFrame, rule: Rule) -> DataFrame:
                 ids, doc_id = set_ids(elements, first), doc_ids[owner + low]
                 slot = (ids ^ doc_id ^ number << 12) & (SLOTS - 1)
                 at = np.flatnonzero((sent.value[slot >> 6] >> (slot & 63) & 1 == 1) & (np.diff(first) > 0))
-                held = [elements[first[i] : first[i + 1]].tobytes() for i in at]
+                held = [to_bytes(elements[first[i] : first[i + 1]]) for i in at]
                 yield pa.record_batch([pa.array(ids[at]), pa.array(doc_id[at]), pa.array(number[at].astype(np.int32)), pa.array(held, pa.binary())], schema=_SETS)
 
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -364,7 +376,7 @@ def linked(docs: DataFrame, places: DataFrame, met: DataFrame, rule: Rule, diges
                     key, ids, sets = now, [], []
                 if elements is not None and set_id not in ids[-1:]:  # a repeated row brings its set again
                     ids.append(set_id)
-                    sets.append(np.frombuffer(elements.as_buffer(), np.uint64))
+                    sets.append(from_bytes(elements.as_buffer()))
             yield pa.RecordBatch.from_pydict({"a": pa.array(np.concatenate(left)), "b": pa.array(np.concatenate(right))})
 
     dealt_out = together.repartition("unit", "i", "j").sortWithinPartitions("unit", "i", "j", "doc_id", "part", "set_id")
