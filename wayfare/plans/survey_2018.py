@@ -432,7 +432,8 @@ def modal_share_reference_categories(
 
 def input_report(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
     """``(path, size_bytes)`` of a stage's inputs, kept with its outputs."""
-    return spark.createDataFrame(sorted(sizes.items()), "path string, size_bytes bigint")
+    rows = F.array(*[F.struct(F.lit(path).alias("path"), F.lit(size).cast("long").alias("size_bytes")) for path, size in sorted(sizes.items())])
+    return spark.range(1, numPartitions=1).select(F.inline(rows))  # literals, for which no Python process has to start
 
 
 def missing_time_audit(ids: DataFrame) -> DataFrame:
