@@ -95,14 +95,15 @@ def recode_leg_modes(legs: DataFrame) -> DataFrame:
     return legs.withColumns({"mode_route_7": S.leg_mode_7_2018("MOYEN"), "mode_route_5": S.leg_mode_5_2018("MOYEN")})
 
 
-def standardize_trips(raw: DataFrame) -> DataFrame:
+def standardize_trips(raw: DataFrame, *carried: str) -> DataFrame:
     """Raw trip rows with non-NULL person keys, renamed and converted (no exclusion yet).
 
-    Keeps a ``missing_time`` flag for the person-level rule.
+    Keeps a ``missing_time`` flag for the person-level rule, and the ``carried`` columns.
     """
     keyed = raw.where(F.col("IDENT").isNotNull() & F.col("NP").isNotNull())
     coded = recode_trip_modes(harmonise_zone_codes(keyed))
     return coded.select(
+        *carried,
         F.col("IDENT").alias("egt_household_id"),
         F.col("NP").alias("egt_person_id"),
         F.col("ND").alias("egt_trip_id"),
@@ -118,10 +119,11 @@ def standardize_trips(raw: DataFrame) -> DataFrame:
     )
 
 
-def standardize_legs(raw: DataFrame) -> DataFrame:
-    """Raw leg rows with non-NULL person keys, renamed, with both leg mode schemes."""
+def standardize_legs(raw: DataFrame, *carried: str) -> DataFrame:
+    """Raw leg rows with non-NULL person keys, renamed, with both leg mode schemes and the ``carried`` columns."""
     keyed = raw.where(F.col("IDENT").isNotNull() & F.col("NP").isNotNull())
     return recode_leg_modes(keyed).select(
+        *carried,
         F.col("IDENT").alias("egt_household_id"),
         F.col("NP").alias("egt_person_id"),
         S.composite_key("IDENT", "NP").alias("egt_household_person_id"),
@@ -173,9 +175,10 @@ def clean_survey(raw_trips: DataFrame, raw_legs: DataFrame, save=None) -> Survey
     save = save or (lambda _name, df: df)
     ids = save("person_ids", person_ids(raw_trips))
     kept = ids.where(~F.col("missing_time")).select("person_id", *PERSON_KEYS, "egt_household_person_id")
-    link = kept.select("person_id", *PERSON_KEYS)
-    trips = standardize_trips(raw_trips).join(link, PERSON_KEYS)
-    legs = standardize_legs(raw_legs).join(link, PERSON_KEYS)
+    # Raw columns are joined and recoded afterwards: they are narrower than the labels and keys made of them.
+    link = kept.select("person_id", F.col("egt_household_id").alias("IDENT"), F.col("egt_person_id").alias("NP"))
+    trips = standardize_trips(raw_trips.join(link, ["IDENT", "NP"]), "person_id")
+    legs = standardize_legs(raw_legs.withColumn("MOYEN", S.leg_code("MOYEN")).join(link, ["IDENT", "NP"]), "person_id")
     return Survey(
         persons=save("persons", kept),
         trips=save("trips", trips.select(*CLEAN_TRIP_COLUMNS)),
