@@ -38,6 +38,28 @@ def _require_checkpoint_folder(df: DataFrame) -> None:
     sc.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wayfare-checkpoints-"))
 
 
+#: Most numbers that ``rows_with_ids`` broadcasts.  They stand for 134 million ids and take about 60 MB.
+MOST_WORDS = 1 << 21
+
+
+def rows_with_ids(df: DataFrame, ids: DataFrame, name: str, without: bool = False) -> DataFrame:
+    """The rows of ``df`` whose dense id ``name`` is among ``ids``, or, ``without``, those whose id is not.
+
+    The result is that of a left semi or left anti join.  Dense ids are packed, 64 of them as the bits of one
+    number, and the packed ids are broadcast, so the rows of ``df`` are not shuffled.  Beyond ``MOST_WORDS`` it is a plain join.
+    """
+    top = ids.agg(F.max(name)).first()[0]
+    if (top or 0) >> 6 >= MOST_WORDS:
+        return df.join(ids.select(name), name, "left_anti" if without else "left_semi")
+    place = lambda c: F.col(c).bitwiseAND(F.lit(63)).cast("int")
+    packed = ids.select(F.shiftright(name, 6).alias("_word"), place(name).alias("_place")).groupBy("_word").agg(
+        F.bit_or(F.expr("shiftleft(1L, _place)")).alias("_bits")
+    )
+    joined = df.join(F.broadcast(packed), F.shiftright(name, 6) == F.col("_word"), "left" if without else "inner")
+    held = F.coalesce(F.getbit("_bits", place(name)), F.lit(0))
+    return joined.where(held == (0 if without else 1)).select(*df.columns)
+
+
 def dense_ids(
     df: DataFrame,
     order_by: Sequence[str],

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions import codes
 from wayfare.functions import scalars as S
-from wayfare.operators.ids import dense_ids
+from wayfare.operators.ids import dense_ids, rows_with_ids
 from wayfare.operators.quality import contract_violations, raise_on_violations
 from wayfare.operators.sequences import car_transit_signatures, classify_trips
 from wayfare.operators.shares import label_totals, shares_from_totals, stack_shares
@@ -190,10 +190,9 @@ def filter_survey(clean: Survey, area: list[str], save=None) -> Survey:
     """Keep persons who live and travel inside ``area``; project the published columns."""
     save = save or (lambda _name, df: df)
     removed = area_flags(clean.trips, area).select("person_id")
-    persons = save("persons", clean.persons.join(removed, "person_id", "left_anti"))
-    keep = persons.select("person_id")
-    trips = clean.trips.join(keep, "person_id", "left_semi").select(*FILTERED_TRIP_COLUMNS)
-    legs = clean.legs.join(keep, "person_id", "left_semi").select(*FILTERED_LEG_COLUMNS)
+    persons = save("persons", rows_with_ids(clean.persons, removed, "person_id", without=True))
+    trips = rows_with_ids(clean.trips, persons, "person_id").select(*FILTERED_TRIP_COLUMNS)
+    legs = rows_with_ids(clean.legs, persons, "person_id").select(*FILTERED_LEG_COLUMNS)
     return Survey(persons=persons, trips=save("trips", trips), legs=save("legs", legs))
 
 
