@@ -7,12 +7,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from wayfare.operators import chains, ids
 from wayfare.operators.chains import chain_flags, repair_purpose_chain, repair_trip_times
 from wayfare.operators.households import consumption_units, equivalised_income_class
 from wayfare.operators.ids import dense_ids
 from wayfare.operators.quality import count_checks, repeated_rows, unmatched_rows
 from wayfare.operators.sequences import sequence_signatures
-from wayfare.plans.reports_2018 import sample_draw
+from wayfare.plans import survey_2018
+from wayfare.plans.reports_2018 import sample_draw, sample_persons
 
 H = 3600.0
 
@@ -152,3 +154,35 @@ def test_dense_ids_split_a_hot_leading_key(spark):
     finally:
         spark.conf.set(key, before)
     assert parts > 1
+
+
+@pytest.mark.parametrize("most", [1 << 21, 1])
+def test_rows_with_ids_equal_those_of_joins(spark, monkeypatch, most):
+    monkeypatch.setattr(ids, "MOST_WORDS", most)
+    rows = spark.createDataFrame([(i if i % 9 else None, str(i)) for i in [*range(300), 63, 64]], "person_id long, own string")
+    some = spark.createDataFrame([(i,) for i in (1, 1, 62, 63, 64, 127, 128, 299, 5000, None)], "person_id long")
+    for how, without in (("left_semi", False), ("left_anti", True)):
+        want = sorted(map(tuple, rows.join(some, "person_id", how).collect()), key=repr)
+        assert sorted(map(tuple, ids.rows_with_ids(rows, some, "person_id", without).collect()), key=repr) == want
+        assert ids.rows_with_ids(rows, some.limit(0), "person_id", without).count() == (len(rows.collect()) if without else 0)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_chain_scans_share_one_shuffle_of_the_trips(spark):
+    trips = spark.range(50).selectExpr("id as trip_id", "id % 7 as person_id", "double(id) as departure_time", "id + 1d as arrival_time", "'home' as preceding_purpose", "'work' as following_purpose")
+    apart = chains.chain_flags_and_purposes(repair_trip_times(trips))
+    assert _plan(chains.repaired_chains(trips)).count("Exchange") < _plan(apart).count("Exchange")
+
+
+def test_a_sample_is_drawn_without_joins_and_reports_without_python(spark):
+    persons = spark.range(4000).selectExpr("id as person_id", "concat(id, '_1') as egt_household_person_id")
+    trips = persons.unionByName(persons)
+    sample = sample_persons(survey_2018.Survey(persons, trips, trips), 0.1)
+    drawn = {r[0] for r in sample.persons.collect()}
+    assert drawn and {r[0] for r in sample.trips.collect()} == drawn and sample.legs.count() == 2 * len(drawn)
+    assert "Join" not in _plan(sample.trips) + _plan(sample.legs)
+    report = survey_2018.input_report(spark, {"/b": 2, "/a": 1})
+    assert [tuple(r) for r in report.collect()] == [("/a", 1), ("/b", 2)] and "ExistingRDD" not in _plan(report)

@@ -45,7 +45,16 @@ def _crossing(prev: Column, cur: Column) -> Column:
 
 
 def _with_chunk(trips: DataFrame, order: str, chunk_rows: int) -> DataFrame:
-    return trips.withColumn(_C, F.floor(F.col(order) / F.lit(chunk_rows)).cast("long"))
+    return trips if _C in trips.columns else trips.withColumn(_C, F.floor(F.col(order) / F.lit(chunk_rows)).cast("long"))
+
+
+def repaired_chains(trips: DataFrame, order: str = "trip_id", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """``repair_trip_times``, then ``chain_flags_and_purposes``.
+
+    Both scan the same chunks.  As they share the chunk's column, trips are shuffled and sorted once.
+    """
+    repaired = repair_trip_times(_with_chunk(trips, order, chunk_rows), order=order)
+    return chain_flags_and_purposes(repaired, order=order).drop(_C)
 
 
 def _carry(summary: DataFrame, person: str) -> tuple[Window, Window, Window]:
@@ -114,7 +123,7 @@ def repair_trip_times(
         departure: F.when(~complete, dep).when(overlaps, F.col("_m")).otherwise(F.col("_d2")),
         arrival: F.when(~complete, arr).otherwise(F.col("_a2")),
     }).drop(
-        _C, "_null", "_s_arr", "_s_dep", "_k", "_a2_local", "_m_local", "_k_carry", "_m_carry", "_incomplete",
+        *([] if _C in trips.columns else [_C]), "_null", "_s_arr", "_s_dep", "_k", "_a2_local", "_m_local", "_k_carry", "_m_carry", "_incomplete",
         "_d2", "_a2", "_m",
     )
 
@@ -163,7 +172,7 @@ def chain_flags_and_purposes(
         "activity_duration": next_dep - F.col(arrival),
         preceding: F.when(is_first, F.col(preceding)).otherwise(prev_following),
     })
-    return out.drop(_C, "_first_order", "_last_order", "_next_dep", "_prev_following")
+    return out.drop(*([] if _C in trips.columns else [_C]), "_first_order", "_last_order", "_next_dep", "_prev_following")
 
 
 def trip_numbers(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions import codes
 from wayfare.functions import scalars as S
-from wayfare.operators.chains import CHUNK_ROWS, chain_flags_and_purposes, repair_trip_times
+from wayfare.operators.chains import repaired_chains
 from wayfare.operators.households import consumption_units, equivalised_income_class
 from wayfare.operators.ids import dense_ids
 from wayfare.operators.quality import QualityCheckError, count_checks, repeated_rows, unmatched_rows
@@ -136,12 +136,6 @@ def trip_attributes(trips: DataFrame) -> DataFrame:
     )
 
 
-def repaired_chains(trips: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Linked trips after time repair, with chain flags, durations and the purpose chain."""
-    repaired = repair_trip_times(trips, chunk_rows=chunk_rows)
-    return chain_flags_and_purposes(repaired, chunk_rows=chunk_rows)
-
-
 def incomplete_persons(trips: DataFrame) -> DataFrame:
     """person_id of persons with a linked trip missing a clock time."""
     return trips.where(F.col("departure_time").isNull() | F.col("arrival_time").isNull()).select("person_id").distinct()
