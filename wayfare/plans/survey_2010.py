@@ -24,7 +24,7 @@ from wayfare.functions import codes
 from wayfare.functions import scalars as S
 from wayfare.operators.chains import repaired_chains
 from wayfare.operators.households import consumption_units, equivalised_income_class
-from wayfare.operators.ids import dense_ids
+from wayfare.operators.ids import dense_ids, rows_with_ids
 from wayfare.operators.quality import QualityCheckError, count_checks, repeated_rows, unmatched_rows
 from wayfare.operators.shares import weighted_share, weight_sum
 from wayfare.plans import survey_2018 as s18
@@ -174,12 +174,10 @@ def clean_2010(linked: dict[str, DataFrame], save=None) -> Survey2010:
     save = save or (lambda _n, df: df)
     persons, chains = linked["persons"], linked["chains"]
     flags = passenger_flags(persons, chains)
-    kept = persons.join(incomplete_persons(linked["trips"]), "person_id", "left_anti").join(flags, "person_id")
+    kept = rows_with_ids(persons, incomplete_persons(linked["trips"]), "person_id", without=True).join(flags, "person_id")
     kept = save("persons", kept.withColumn("trip_weight", F.col("person_weight")).select(*PERSON_COLUMNS))
-    households = linked["households"].join(linked["units"], "household_id").join(
-        kept.select("household_id"), "household_id", "left_semi"
-    )
-    trips = chains.join(kept.select("person_id"), "person_id", "left_semi")
+    households = rows_with_ids(linked["households"], kept, "household_id").join(linked["units"].hint("merge"), "household_id")
+    trips = rows_with_ids(chains, kept, "person_id")
     return Survey2010(
         households=save("households", households.select(*HOUSEHOLD_COLUMNS)),
         persons=kept,
@@ -194,10 +192,9 @@ def filter_2010(clean: Survey2010, area: list[str], save=None) -> Survey2010:
     leaving = clean.trips.where(
         S.is_outside("origin_departement_id", area) | S.is_outside("destination_departement_id", area)
     ).select("person_id").distinct()
-    persons = save("persons", residents.join(leaving, "person_id", "left_anti"))
-    keep = persons.select("person_id")
-    trips = clean.trips.join(keep, "person_id", "left_semi")
-    households = clean.households.join(persons.select("household_id"), "household_id", "left_semi")
+    persons = save("persons", rows_with_ids(residents, leaving, "person_id", without=True))
+    trips = rows_with_ids(clean.trips, persons, "person_id")
+    households = rows_with_ids(clean.households, persons, "household_id")
     return Survey2010(households=save("households", households), persons=persons, trips=save("trips", trips))
 
 
