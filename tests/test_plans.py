@@ -31,3 +31,8 @@ def test_raw_scan_prunes_columns_and_pushes_filters(spark, data_root):
     plan = _plan(df)
     assert "struct<IDENT:bigint,ORDEP:string>" in plan
     assert "IsNotNull(IDENT)" in plan
+
+
+def test_households_are_not_broadcast_to_band_trips_by_vehicles(spark, data_root):
+    plan = _plan(s10.modal_share_by_car_ownership_2010(spark, f"{data_root}/sf0.001"))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -420,7 +420,8 @@ def modal_share_by_car_ownership_2010(
     spark: SparkSession, folder: str, regions=(codes.SURVEY_REGION,), departments=()
 ) -> DataFrame:
     trips = filter_stage(spark, folder, regions, departments).trips
-    hh = link_stage(spark, folder)["households"].select("household_id", "number_of_vehicles")
+    # Written columns are small enough for a broadcast long before their rows are, so that join is ruled out.
+    hh = link_stage(spark, folder)["households"].select("household_id", "number_of_vehicles").hint("merge")
     banded = trips.join(hh, "household_id", "left").withColumn("vehicles", vehicles_band(F.col("number_of_vehicles")))
     return weighted_share(banded, "mode", by=["vehicles"])
 
