@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from wayfare.llm.collocations import collocations, sort_pointers
+from wayfare.llm.collocations import collocations, frequent_starts, sort_pointers, suffixes
 
 SCHEMA = "doc_id long, text string, lang string, rank string"
 
@@ -63,3 +63,13 @@ def test_pointers_are_counted_to_the_last_word():
     words = [np.array(c) for c in zip(*suffixes)]
     found = {(suffixes[at][:length], count) for at, length, count in sort_pointers(words, np.array([3, 4, 7, 1, 2]), 3)}
     assert found == {((1, 2), 7), ((1, 2, 3), 7), ((1, 2, 3, 4), 3), ((1, 2, 3, 5), 4)}
+
+
+def test_rare_phrases_of_frequent_words_stay_behind(spark):
+    pick = random.Random(8)
+    words = [f"w{i}" for i in range(200)]
+    rows = [("en", " ".join(pick.choices(words, k=200)) + ". one phrase of five words") for _ in range(100)]
+    texts = spark.createDataFrame(rows, "lang string, text string").coalesce(2)
+    sent = suffixes(texts, frequent_starts(texts, 5, 10, 60), 5).collect()
+    assert len(sent) < 100  # of 20,000 words
+    assert sum(r.times for r in sent if r.w4) >= 100

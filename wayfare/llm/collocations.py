@@ -6,7 +6,8 @@ pointers by their first word into smaller, equal and larger, and the equal ones
 size is the count of the words it has in common; a part that holds too few pointers is given up unsorted.
 
 Two steps keep the routed suffixes few.  Counters by hash tell which words, and which starts of suffixes, cannot be frequent;
-they stay behind.  Equal suffixes of a task travel once, with their number.
+they stay behind.  Phrases are counted by length, shorter ones first, and only where all shorter phrases inside may be frequent, so
+that rare ones do not fill the counters.  Equal suffixes of a task travel once, with their number.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from wayfare.llm.scratch import keep
 from wayfare.llm.words import mix, slices, span_hashes, text_buffer, words_of
 
-#: Most bits of a counter's number: 2**24 counters take 64 MB in a task.  Fuller counters let more suffixes travel and change no result.
-COUNTER_BITS = 24
+#: Most bits of a counter's number: 2**27 counters of one byte take 128 MB in a task.  Fuller counters let more suffixes travel and change no result.
+COUNTER_BITS = 27
 #: Suffixes that a task combines before it sends them.
 _HELD = 1 << 20
 _SEGMENT = 1 << 16
@@ -91,14 +92,21 @@ def word_counts(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     return texts.mapInArrow(task, "lang string, id long, word string, times long").groupBy("lang", "id", "word").agg(F.sum("times").alias("times"))
 
 
-def _starts(ids: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-    """Hashes of the one, two... and ``longest`` words from each word on, whatever piece they lie in."""
-    hashes = mix(ids)
-    yield hashes
-    for size in range(2, longest + 1):
-        after = np.append(ids[size - 1 :], np.zeros(min(size - 1, len(ids)), np.uint64))
-        hashes = mix(hashes * _RUN + after)
-        yield hashes
+def _starts(ids: np.ndarray, left: np.ndarray, frequent: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the one, two... words from each word on, and whether they may be a frequent phrase.
+
+    ``frequent`` has the bits for one word, two words and so on.  The last phrases are one word longer; of these, only what they hold is known.
+    """
+    hashes, going = mix(ids), np.ones(len(ids), np.bool_)
+    for size in range(1, len(frequent) + 2):
+        if size > 1:
+            after = np.append(ids[size - 1 :], np.zeros(min(size - 1, len(ids)), np.uint64))
+            hashes = mix(hashes * _RUN + after)
+            going = going & np.append(going[1:], np.zeros(min(1, len(going)), np.bool_)) & (left >= size)
+        if size <= len(frequent):
+            some = np.flatnonzero(going)
+            going[some] = may_be(frequent[size - 1], hashes[some])
+        yield hashes, going
 
 
 def may_be(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -107,16 +115,26 @@ def may_be(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return frequent[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 == 1
 
 
-def frequent_starts(texts: DataFrame, longest: int, bits: int, least: int) -> np.ndarray:
-    """One bit for each of ``2**bits`` hashes of one to ``longest`` words: set where they may occur ``least`` times or more."""
+def frequent_starts(texts: DataFrame, longest: int, bits: int, least: int) -> list[np.ndarray]:
+    """For phrases of one to ``longest`` words, one bit for each of ``2**bits`` hashes: set where they may occur ``least`` times or more."""
+    frequent: list[np.ndarray] = []
+    for _ in range(longest):
+        frequent.append(_frequent_of_next_size(texts, frequent, bits, least))
+    return frequent
+
+
+def _frequent_of_next_size(texts: DataFrame, frequent: list[np.ndarray], bits: int, least: int) -> np.ndarray:
+    sent = texts.sparkSession.sparkContext.broadcast(frequent)
+    narrow = np.min_scalar_type(least)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << bits, np.int32)
+        counts = np.zeros(1 << bits, narrow)
         for batch in batches:
             for ids, left, *_ in _words(batch):
-                for size, hashes in enumerate(_starts(ids, longest), 1):
-                    np.add.at(counts, (hashes[left >= size] >> np.uint64(64 - bits)).astype(np.int64), 1)
-                np.minimum(counts, least, out=counts)  # a count that is reached needs no more
+                *_, (hashes, going) = _starts(ids, left, sent.value)
+                slots, times = np.unique(hashes[going] >> np.uint64(64 - bits), return_counts=True)
+                slots = slots.astype(np.int64)
+                counts[slots] = np.minimum(counts[slots] + times, least)  # a count that is reached needs no more
         segments = range(0, len(counts), _SEGMENT)
         held = [zlib.compress(counts[i : i + _SEGMENT].tobytes(), 1) for i in segments]
         yield pa.record_batch([pa.array([i // _SEGMENT for i in segments], pa.int32()), pa.array(held, pa.binary())], names=["at", "counts"])
@@ -125,17 +143,19 @@ def frequent_starts(texts: DataFrame, longest: int, bits: int, least: int) -> np
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[at] = sums.get(at, np.int64(0)) + np.frombuffer(zlib.decompress(counts.as_buffer()), np.int32)
+                more = np.frombuffer(zlib.decompress(counts.as_buffer()), narrow).astype(np.int64)
+                sums[at] = np.minimum(more + sums.get(at, 0), least).astype(narrow)
         yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([np.packbits(v >= least).tobytes() for v in sums.values()], pa.binary())], names=["at", "counts"])
 
     size = min(_SEGMENT, 1 << bits) // 8
     out = np.zeros((1 << bits) // 8, np.uint8)
-    for at, held in texts.mapInArrow(task, "at int, counts binary").repartition("at").mapInArrow(total, "at int, counts binary").collect():
+    counted = texts.mapInArrow(task, "at int, counts binary").repartition("at").mapInArrow(total, "at int, counts binary")
+    for at, held in keep(counted, "frequent-starts").collect():
         out[at * size : (at + 1) * size] = np.frombuffer(held, np.uint8)  # 2**bits bits in all
     return out
 
 
-def suffixes(texts: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
+def suffixes(texts: DataFrame, frequent: list[np.ndarray], longest: int) -> DataFrame:
     """Suffixes that may start with a frequent phrase: word ids ``w0``, ``w1``... (0 after the end) and ``times``.
 
     A suffix ends where no frequent phrase from its start can go on.  Each also comes cut to two words, as the whole count of that pair: suffixes are routed by three words, which
@@ -147,12 +167,10 @@ def suffixes(texts: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
             for ids, left, *_ in _words(batch):
-                _, pairs, *longer = _starts(ids, longest)
-                at = np.flatnonzero((left >= 2) & may_be(sent.value, pairs))
-                reach = np.full(len(at), 2)
-                for size, hashes in enumerate(longer, 3):
-                    going = np.flatnonzero((reach == size - 1) & (left[at] >= size))
-                    reach[going[may_be(sent.value, hashes[at[going]])]] = size
+                # What may be frequent holds only what may be, so each length adds one to the reach.
+                reach = sum(going.astype(np.int64) for _, (_, going) in zip(range(longest), _starts(ids, left, sent.value)))
+                at = np.flatnonzero(reach >= 2)
+                reach = reach[at]
                 further = reach > 2
                 for at, reach in ((at, np.full(len(at), 2)), (at[further], reach[further])):
                     words, key = np.zeros((longest, len(at)), np.uint64), np.zeros(len(at), np.uint64)
@@ -246,8 +264,8 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, inside: in
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    frequent = frequent_starts(texts, longest, min(COUNTER_BITS, max(16, (size // 32).bit_length())), least)
-    words = keep(word_counts(texts, frequent).where((F.col("id") == 0) | (F.col("times") >= least)), "words")
+    frequent = frequent_starts(texts, longest, min(COUNTER_BITS, max(16, (size // 64).bit_length())), least)
+    words = keep(word_counts(texts, frequent[0]).where((F.col("id") == 0) | (F.col("times") >= least)), "words")
     n = words.where("id = 0").agg(F.sum("times")).first()[0] or 0
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n >> 21)  # a task holds its suffixes in memory
     routed = suffixes(texts, frequent, longest).repartition(tasks, *[f"w{i}" for i in range(min(3, longest))])
