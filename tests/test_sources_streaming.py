@@ -191,3 +191,20 @@ def test_strict_contract_check_passes_on_clean_output(spark, data_root):
             s18.contract_check_2018(spark, f"{data_root}/sf0.001", strict=True)
     else:
         assert s18.contract_check_2018(spark, f"{data_root}/sf0.001", strict=True).count() == report.count()
+
+
+def test_long_sheets_are_read_row_by_row(tmp_path):
+    path = tmp_path / "long.xlsx"
+    texts = [f"<t>{i}</t>" if i % 2 else f"<r><t>{i}</t></r><r><t> &amp; é</t></r>" for i in range(5000)]
+    _xlsx(path, "S", [["A"]])
+    with zipfile.ZipFile(path) as z:
+        parts = {n: z.read(n).decode() for n in z.namelist()}
+    rows = "".join(f'<row r="{i}"><c r="A{i}" t="inlineStr"><is>{t}</is></c></row>' for i, t in enumerate(texts, start=2))
+    with zipfile.ZipFile(path, "w") as z:
+        for name, part in parts.items():
+            z.writestr(name, part.replace("</sheetData>", f"{rows}</sheetData>") if "worksheets/" in name else part)
+    with zipfile.ZipFile(path) as z, z.open("xl/worksheets/sheet1.xml") as fh:
+        kept = [len(el) for el in workbooks._row_elements(fh)]
+    assert kept == [1] * 5001
+    got = [tuple(r) for c in workbooks.sheet_rows(path.read_bytes(), "long.xlsx", "S", ["A"]) for r in c.itertuples(index=False)]
+    assert got == [(f"{i}" if i % 2 else f"{i} & é", "long.xlsx", i + 1) for i in range(5000)]
