@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import subprocess
+import sys
 import zipfile
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -208,3 +211,11 @@ def test_long_sheets_are_read_row_by_row(tmp_path):
     assert kept == [1] * 5001
     got = [tuple(r) for c in workbooks.sheet_rows(path.read_bytes(), "long.xlsx", "S", ["A"]) for r in c.itertuples(index=False)]
     assert got == [(f"{i}" if i % 2 else f"{i} & é", "long.xlsx", i + 1) for i in range(5000)]
+
+
+def test_workers_read_workbooks_without_this_package(tmp_path):
+    _xlsx(tmp_path / "a.xlsx", "S", [["A"], [1]])
+    (tmp_path / "read").write_bytes(cloudpickle.dumps(workbooks.sheet_rows))
+    code = "import pickle; print(len(next(pickle.load(open('read', 'rb'))(open('a.xlsx', 'rb').read(), 'a', 'S', ['A']))))"
+    out = subprocess.run([sys.executable, "-I", "-c", code], cwd=tmp_path, capture_output=True, text=True)
+    assert out.stdout == "1\n", out.stderr
