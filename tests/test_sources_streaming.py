@@ -138,6 +138,35 @@ def test_share_stream_revises_on_late_rows(spark, tmp_path):
     assert sorted(tuple(r) for r in final.collect()) == sorted(tuple(r) for r in expected.collect())
 
 
+def test_share_stream_leaves_the_history_of_other_persons_where_it_is(spark, tmp_path, monkeypatch):
+    def rows(ids, nd):
+        trips = [(i, 1, nd, "75", 1, 10.0, "75", 480.0, "75", 600.0, 1.0, "A1_TC", _ts(nd)) for i in ids]
+        legs = [(i, 1, nd, 1, "B21", _ts(nd)) for i in ids]
+        return trips, legs
+
+    plans, contributions = [], modal_share.person_contributions
+
+    def watched(trips, legs, area):
+        plans.append(legs._jdf.queryExecution().executedPlan().toString())
+        return contributions(trips, legs, area)
+
+    monkeypatch.setattr(modal_share, "person_contributions", watched)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")  # below the size of a batch
+    batches = [rows(range(3000), 1), rows(range(2999, 6000), 2)]  # one person returns
+    handler = modal_share.ModalShareStream(str(tmp_path / "state"), ["75"])
+    try:
+        for number, (trips, legs) in enumerate(batches):
+            handler.handle(modal_share.tagged_union(
+                spark.createDataFrame(trips, SCHEMAS[TRIPS_2018]), spark.createDataFrame(legs, SCHEMAS[LEGS_2018])), number)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = plans[1].split("InMemoryRelation")[0]  # what follows is how the returning persons were found
+    assert "BroadcastHashJoin" in joins and "SortMergeJoin" not in joins
+    got = {(r[0], r[1]): r[2] for r in modal_share.current_report(spark, str(tmp_path / "state")).collect()}
+    assert got[("MS_mode_5", "pt")] == 60010.0
+
+
 def _batch_tables(spark, trips, legs, area):
     clean = s18.clean_survey(spark.createDataFrame(trips, SCHEMAS[TRIPS_2018]),
                              spark.createDataFrame(legs, SCHEMAS[LEGS_2018]))

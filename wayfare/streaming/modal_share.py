@@ -7,10 +7,10 @@ own trips and legs, so each micro-batch:
 
 1. lands its raw rows in append-only tables, one folder per batch id
    (a replayed batch overwrites its own folder, so nothing lands twice);
-2. finds the persons the batch touches and recomputes their contributions
-   (per share block and label: weight sum and trip rows) from all their
-   landed rows;
-3. appends signed deltas: the touched persons' previous contributions
+2. finds which of the batch's persons had rows before, and computes every
+   person's contributions (per share block and label: weight sum and trip
+   rows) from the batch's rows and the earlier ones of those who return;
+3. appends signed deltas: the returning persons' previous contributions
    negated, plus the new ones, in the batch's own folder;
 4. sums the batch's deltas per share block and label, and writes the
    current report as the sum of those per-batch totals.
@@ -20,9 +20,10 @@ folder; the streaming query's own checkpoint records which input files each
 batch consumed.  A restart resumes after the last committed batch and
 reprocesses an unfinished one idempotently.  Landed rows are partitioned by
 batch and by a hash bucket of the household id, so a batch reads back only
-the buckets its households fall in (deltas likewise); the recomputation
-and the new deltas are proportional to the touched persons, and the report
-sums small per-batch totals.
+the buckets its households fall in (deltas likewise).  Of the history, only
+the person keys are always read; whole rows are taken for returning persons,
+who are usually few, so that a batch costs no more after many others.  The
+report sums small per-batch totals.
 """
 
 from __future__ import annotations
@@ -131,7 +132,7 @@ class ModalShareStream:
 
     def _landed(self, spark: SparkSession, name: str, upto: int, buckets: list[int]) -> DataFrame:
         df = spark.read.schema(LANDED[name]).parquet(self.path(f"landing/{name}"))
-        return df.where((F.col("batch_id") <= upto) & F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
+        return df.where((F.col("batch_id") <= upto) & F.col("bucket").isin(buckets)).drop("bucket")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -150,17 +151,24 @@ class ModalShareStream:
         touched = batch.select(*PERSON).where(F.col("IDENT").isNotNull() & F.col("NP").isNotNull()).distinct()
         # at most BUCKETS small values: the landing partitions this batch needs
         buckets = [r[0] for r in touched.select(household_bucket()).distinct().collect()]
-        trips = self._landed(spark, "trips", batch_id, buckets)
-        legs = self._landed(spark, "legs", batch_id, buckets)
-        new = person_contributions(
-            trips.join(touched, PERSON, "left_semi"), legs.join(touched, PERSON, "left_semi"), self.area
+        landed = [self._landed(spark, name, batch_id, buckets) for name in ("trips", "legs")]
+        now, before = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+        known = [rows.where(before).select(*PERSON).distinct() for rows in landed]
+        returning = known[0].unionByName(known[1]).distinct().join(touched, PERSON, "left_semi")
+        returning = returning.coalesce(spark.sparkContext.defaultParallelism).persist()
+        returning.count()  # with its size known, few persons are broadcast and the history is not shuffled
+        trips, legs = (
+            rows.where(now).unionByName(rows.where(before).join(returning, PERSON, "left_semi")).drop("batch_id")
+            for rows in landed
         )
+        trips = trips.persist()  # both the exclusions and the kept trips come from them
+        new = person_contributions(trips, legs, self.area)
         deltas = new
         if filesystem.exists(spark, self.path("deltas")):
             earlier = spark.read.schema(DELTAS).parquet(self.path("deltas")).where(
                 (F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets)
             ).drop("batch_id", "bucket")
-            old = earlier.join(touched, PERSON, "left_semi").groupBy(*PERSON, "modal_share_id", "mode").agg(
+            old = earlier.join(returning, PERSON, "left_semi").groupBy(*PERSON, "modal_share_id", "mode").agg(
                 (-F.sum("weight")).alias("weight"), (-F.sum("trips")).alias("trips")
             )
             deltas = new.unionByName(old)
@@ -173,7 +181,8 @@ class ModalShareStream:
          .partitionBy("batch_id").parquet(self.path("totals")))
         totals = spark.read.schema(TOTALS).parquet(self.path("totals")).where(F.col("batch_id") <= batch_id)
         report_from_deltas(totals).write.mode("overwrite").parquet(self.path("report"))
-        batch.unpersist()
+        for held in (trips, returning, batch):
+            held.unpersist()
 
 
 def tagged_union(trips: DataFrame, legs: DataFrame) -> DataFrame:
