@@ -20,10 +20,9 @@ folder; the streaming query's own checkpoint records which input files each
 batch consumed.  A restart resumes after the last committed batch and
 reprocesses an unfinished one idempotently.  Landed rows are partitioned by
 batch and by a hash bucket of the household id, so a batch reads back only
-the buckets its households fall in (deltas likewise).  Of the history, only
-the person keys are always read; whole rows are taken for returning persons,
-who are usually few, so that a batch costs no more after many others.  The
-report sums small per-batch totals.
+the buckets its households fall in (deltas likewise).  That history is
+scanned, but not shuffled while returning persons are few.  The report sums
+small per-batch totals.
 """
 
 from __future__ import annotations
